@@ -143,3 +143,102 @@ s AS (SELECT *, {_SPLIT} AS split FROM clean WHERE createddate IS NOT NULL AND w
 SELECT split, count(*) AS n_rows, sum(is_fast_track) AS n_fast_track, sum(wait_days) AS sum_wait,
   count(*) FILTER (WHERE is_fast_track = 0) AS n_review
 FROM s WHERE split IS NOT NULL GROUP BY split"""
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+_RAW = _na("contractor")
+_PRESENT = f"({_RAW} IS NOT NULL AND {_strip(_RAW)} <> '')"
+_FIRST = _strip(f"split_part({_RAW}, chr(10), 1)")
+_PRIMARY_RAW = f"regexp_replace(regexp_replace({_FIRST}, '(?is)\\s+c/o:.*$', ''), '[\\s*]+$', '')"
+_PRIMARY = f"(CASE WHEN {_PRESENT} AND upper({_PRIMARY_RAW}) NOT IN ('NONE', 'N/A', '') THEN {_PRIMARY_RAW} END)"
+_LIC_RE = "(?i)State\\s+Lic:\\s*([A-Za-z0-9]+)"
+_ID_RE = "(?i)\\bID:\\s*([0-9]+)"
+_LICENCE = f"(CASE WHEN {_PRESENT} AND regexp_matches({_RAW}, '{_LIC_RE}') THEN regexp_extract({_RAW}, '{_LIC_RE}', 1) END)"
+_CID = f"(CASE WHEN {_PRESENT} AND regexp_matches({_RAW}, '{_ID_RE}') THEN regexp_extract({_RAW}, '{_ID_RE}', 1) END)"
+
+
+def _trade(c: str) -> str:
+    v = _strip(_na(c))
+    return f"(CASE WHEN {v} NOT IN ('NONE', '') THEN {v} END)"
+
+
+# Contractor parts per clean row; `hist` adds the strict as-of history by an
+# inequality self-join (quadratic per key: a specification, not a plan).
+CONTRACTOR_CTE = f"""{CLEAN_PERMITS_CTE},
+keyed AS (
+  SELECT *, {_PRIMARY} AS primary_name, {_LICENCE} AS licence, {_CID} AS contractor_id,
+    coalesce({_PRIMARY}, {_trade('contractorelectrical')}, {_trade('contractorplumbing')}) AS name,
+    coalesce({_LICENCE}, CASE WHEN {_PRIMARY} IS NOT NULL THEN {_CID} END) AS contractor_key
+  FROM (SELECT * REPLACE (contractor AS contractor) FROM clean)
+),
+outcomes AS (
+  SELECT contractor_key, issuedate, wait_days FROM keyed
+  WHERE contractor_key IS NOT NULL AND issuedate IS NOT NULL AND wait_days IS NOT NULL
+),
+hist AS (
+  SELECT k.permit_id, k.contractor_key, k.createddate, k.filed_year,
+    count(o.wait_days) AS volume, avg(o.wait_days) AS avg_wait, max(o.issuedate) AS last_issue
+  FROM keyed k LEFT JOIN outcomes o
+    ON o.contractor_key = k.contractor_key AND k.createddate IS NOT NULL AND o.issuedate < k.createddate
+  GROUP BY k.permit_id, k.contractor_key, k.createddate, k.filed_year
+),
+hist2 AS (
+  SELECT *, CASE WHEN last_issue IS NOT NULL THEN least(greatest((createddate - last_issue) / 365.25, 0), 10) END AS years_since
+  FROM hist
+),
+fit AS (
+  SELECT * FROM hist2 WHERE contractor_key IS NOT NULL AND createddate IS NOT NULL
+    AND (filed_year <= 2022 OR NOT EXISTS (
+      SELECT 1 FROM hist2 WHERE contractor_key IS NOT NULL AND createddate IS NOT NULL AND filed_year <= 2022))
+),
+scale AS (
+  SELECT count(avg_wait) AS n_fit, quantile_cont(avg_wait, 0.05) AS p5, quantile_cont(avg_wait, 0.95) AS p95,
+    greatest(quantile_cont(avg_wait, 0.95) - quantile_cont(avg_wait, 0.05), 1) AS spread
+  FROM fit
+),
+scores AS (
+  SELECT h.permit_id, h.contractor_key, CAST(h.volume AS INTEGER) AS volume, h.avg_wait, h.years_since,
+    CASE WHEN h.contractor_key IS NULL OR h.createddate IS NULL OR h.volume = 0 THEN 50.0
+         WHEN s.p5 IS NULL THEN NULL
+         ELSE 100 * (0.55 * (1 - least(greatest((h.avg_wait - s.p5) / s.spread, 0), 1))
+                   + 0.25 * least(1, ln(1 + h.volume) / ln(501))
+                   + 0.20 * (1 - h.years_since / 10)) END AS contractor_score
+  FROM hist2 h, scale s
+)"""
+
+PARSED_CONTRACTORS = f"""WITH {CONTRACTOR_CTE}
+SELECT permit_id, name, licence, contractor_id, primary_name, contractor_key FROM keyed"""
+
+CONTRACTOR_HISTORY_ASOF = f"""WITH {CONTRACTOR_CTE}
+SELECT permit_id, contractor_key, volume, avg_wait, last_issue, years_since FROM hist2"""
+
+CONTRACTOR_QUANTILE_SCALE = f"""WITH {CONTRACTOR_CTE}
+SELECT n_fit, CASE WHEN n_fit > 0 THEN p5 END AS p5, CASE WHEN n_fit > 0 THEN p95 END AS p95,
+  CASE WHEN n_fit > 0 THEN spread END AS spread FROM scale"""
+
+CONTRACTOR_SCORES = f"""WITH {CONTRACTOR_CTE}
+SELECT * FROM scores"""
+
+CONTRACTOR_SCORE_PROFILE = f"""WITH {CONTRACTOR_CTE}
+SELECT count(contractor_score) AS n, avg(contractor_score) AS mean, stddev_samp(contractor_score) AS stddev,
+  min(contractor_score) AS min, quantile_cont(contractor_score, 0.25) AS q1,
+  quantile_cont(contractor_score, 0.5) AS median, quantile_cont(contractor_score, 0.75) AS q3,
+  max(contractor_score) AS max
+FROM scores"""
+
+CONTRACTOR_YEAR_PROFILE = f"""WITH {CONTRACTOR_CTE}
+SELECT contractor_key, filed_year, count(*) AS n_permits, sum(is_fast_track) AS n_fast_track, avg(wait_days) AS mean_wait
+FROM keyed WHERE contractor_key IS NOT NULL AND filed_year IS NOT NULL GROUP BY ALL"""
+
+TOP_CONTRACTORS_BY_VOLUME = f"""WITH {CONTRACTOR_CTE},
+p AS (
+  SELECT contractor_key, filed_year, count(*) AS n_permits, avg(wait_days) AS mean_wait
+  FROM keyed WHERE contractor_key IS NOT NULL AND filed_year IS NOT NULL GROUP BY ALL
+),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY filed_year ORDER BY n_permits DESC, contractor_key ASC) AS INTEGER) AS rank FROM p
+)
+SELECT filed_year, rank, contractor_key, n_permits, mean_wait FROM r WHERE rank <= 10"""
