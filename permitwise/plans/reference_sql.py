@@ -242,3 +242,136 @@ r AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY filed_year ORDER BY n_permits DESC, contractor_key ASC) AS INTEGER) AS rank FROM p
 )
 SELECT filed_year, rank, contractor_key, n_permits, mean_wait FROM r WHERE rank <= 10"""
+
+ORDINAL_VOCABULARY = f"""WITH {CLEAN_PERMITS_CTE},
+t AS (SELECT * FROM clean WHERE filed_year <= 2022),
+v AS (
+  SELECT DISTINCT 'buildingpermittype' AS "column", coalesce(buildingpermittype, 'Unknown') AS value FROM t
+  UNION
+  SELECT DISTINCT 'commercialresidential' AS "column", coalesce(commercialresidential, 'Unknown') AS value FROM t
+)
+SELECT "column", value, CAST(row_number() OVER (PARTITION BY "column" ORDER BY value) - 1 AS INTEGER) AS code FROM v"""
+
+MEDIAN_IMPUTE = f"""WITH {CLEAN_PERMITS_CTE}
+SELECT quantile_cont(estimatedvalueofwork, 0.5) FILTER (WHERE filed_year <= 2022) AS median_value,
+  count(estimatedvalueofwork) FILTER (WHERE filed_year <= 2022) AS n_fit,
+  count(*) FILTER (WHERE estimatedvalueofwork IS NULL) AS n_filled
+FROM clean"""
+
+_SPLIT_CTE = f"""{CLEAN_PERMITS_CTE},
+s AS (SELECT *, {_SPLIT} AS split FROM clean WHERE createddate IS NOT NULL AND wait_days IS NOT NULL)"""
+
+WINSORIZED_TARGET = f"""WITH {_SPLIT_CTE},
+q AS (SELECT quantile_cont(wait_days, 0.995) AS cap FROM s WHERE split = 'train')
+SELECT permit_id, split, wait_days, least(CAST(wait_days AS DOUBLE), cap) AS capped_wait,
+  ln(1 + least(CAST(wait_days AS DOUBLE), cap)) AS target
+FROM s, q WHERE split IN ('train', 'validation')"""
+
+_VOCAB_CTE = f"""{CLEAN_PERMITS_CTE},
+t AS (SELECT * FROM clean WHERE filed_year <= 2022),
+v AS (
+  SELECT DISTINCT 'buildingpermittype' AS col, coalesce(buildingpermittype, 'Unknown') AS value FROM t
+  UNION
+  SELECT DISTINCT 'commercialresidential' AS col, coalesce(commercialresidential, 'Unknown') AS value FROM t
+),
+vocab AS (SELECT col, value, row_number() OVER (PARTITION BY col ORDER BY value) - 1 AS code FROM v),
+med AS (SELECT quantile_cont(estimatedvalueofwork, 0.5) AS m FROM t)"""
+
+FEATURE_TABLE = f"""WITH {_VOCAB_CTE}
+SELECT c.permit_id, c.buildingpermitno, c.createddate,
+  CAST(coalesce(v1.code, -1) AS DOUBLE) AS buildingpermittype,
+  CAST(coalesce(v2.code, -1) AS DOUBLE) AS commercialresidential,
+  coalesce(c.estimatedvalueofwork, med.m) AS estimatedvalueofwork,
+  {", ".join(f"CAST(c.{f} AS INTEGER) AS {f}" for f in WORK_FLAGS)},
+  c.wait_days, c.wait_days_raw, c.is_fast_track
+FROM clean c
+LEFT JOIN vocab v1 ON v1.col = 'buildingpermittype' AND v1.value = coalesce(c.buildingpermittype, 'Unknown')
+LEFT JOIN vocab v2 ON v2.col = 'commercialresidential' AND v2.value = coalesce(c.commercialresidential, 'Unknown')
+CROSS JOIN med"""
+
+# Fixed model outputs against clean test-year permits.
+_SCORED_CTE = f"""{CLEAN_PERMITS_CTE},
+known AS (SELECT * FROM clean WHERE createddate IS NOT NULL AND wait_days IS NOT NULL),
+scored AS (
+  SELECT k.permit_id, k.filed_year, k.wait_days, k.is_fast_track, m.p_fast, m.log_wait
+  FROM known k JOIN model_scores m USING (permit_id) WHERE k.filed_year >= 2024
+),
+review AS (SELECT *, greatest(0, exp(log_wait) - 1) AS pred FROM scored WHERE is_fast_track = 0),
+train_review AS (SELECT wait_days FROM known WHERE filed_year <= 2022 AND is_fast_track = 0)"""
+
+SCORED_FORECASTS = """SELECT permit_id,
+  (1 - p_fast) * greatest(0, exp(log_wait) - 1) AS expected_wait_days,
+  (1 - p_fast) * (exp(greatest(0, log_wait - 0.5)) - 1) AS ci_low,
+  (1 - p_fast) * greatest(0, exp(log_wait + 0.5) - 1) AS ci_high,
+  CASE WHEN (1 - p_fast) * greatest(0, exp(log_wait) - 1) < 7 THEN 'Fast'
+       WHEN (1 - p_fast) * greatest(0, exp(log_wait) - 1) < 60 THEN 'Normal'
+       WHEN (1 - p_fast) * greatest(0, exp(log_wait) - 1) < 180 THEN 'Slow'
+       ELSE 'High-risk' END AS risk_band
+FROM model_scores"""
+
+RISK_BAND_MIX = f"""WITH {CLEAN_PERMITS_CTE}, f AS ({SCORED_FORECASTS})
+SELECT c.filed_year, f.risk_band, count(*) AS n_rows, avg(f.expected_wait_days) AS mean_expected,
+  avg(c.wait_days) AS mean_actual, sum(c.is_fast_track) / count(*) AS share_fast_track
+FROM f JOIN clean c USING (permit_id) GROUP BY ALL"""
+
+TOP_IMPORTANCES = """SELECT stage, rank, feature, importance FROM (
+  SELECT stage, feature, importance,
+    CAST(row_number() OVER (PARTITION BY stage ORDER BY importance DESC, position ASC) AS INTEGER) AS rank
+  FROM feature_importance) WHERE rank <= 10"""
+
+TOP_FACTORS = """WITH r AS (
+  SELECT stage, feature, round(importance, 4) AS imp,
+    row_number() OVER (PARTITION BY stage ORDER BY importance DESC, position ASC) AS rk
+  FROM feature_importance
+),
+a AS (SELECT feature, imp AS a, rk AS ra FROM r WHERE stage = 'classifier' AND rk <= 6),
+b AS (SELECT feature, imp AS b, rk AS rb FROM r WHERE stage = 'regressor' AND rk <= 6),
+m AS (
+  SELECT coalesce(a.feature, b.feature) AS feature, coalesce(a.a, 0) AS a, coalesce(b.b, 0) AS b,
+    coalesce(a.ra, b.rb + 6) AS ord
+  FROM a FULL OUTER JOIN b ON a.feature = b.feature
+),
+w AS (
+  SELECT s.permit_id, m.feature, round(s.p_fast * m.a + (1 - s.p_fast) * m.b, 4) AS weight, m.ord
+  FROM model_scores s CROSS JOIN m
+)
+SELECT permit_id, rank, feature, weight FROM (
+  SELECT permit_id, feature, weight,
+    CAST(row_number() OVER (PARTITION BY permit_id ORDER BY weight DESC, ord ASC) AS INTEGER) AS rank
+  FROM w) WHERE rank <= 8"""
+
+ROC_AUC = f"""WITH {_SCORED_CTE},
+c AS (SELECT count(*) FILTER (WHERE is_fast_track = 1) AS n_pos, count(*) FILTER (WHERE is_fast_track = 0) AS n_neg FROM scored),
+pairs AS (
+  SELECT sum(CASE WHEN a.p_fast > b.p_fast THEN 1.0 WHEN a.p_fast = b.p_fast THEN 0.5 ELSE 0 END) AS wins
+  FROM scored a, scored b WHERE a.is_fast_track = 1 AND b.is_fast_track = 0
+)
+SELECT n_pos, n_neg, CASE WHEN n_pos > 0 AND n_neg > 0 THEN wins / (n_pos * n_neg) END AS roc_auc FROM c, pairs"""
+
+AVERAGE_PRECISION = f"""WITH {_SCORED_CTE},
+c AS (SELECT count(*) FILTER (WHERE is_fast_track = 1) AS n_pos, count(*) FILTER (WHERE is_fast_track = 0) AS n_neg FROM scored),
+t AS (SELECT p_fast AS th, count(*) FILTER (WHERE is_fast_track = 1) AS pos_at FROM scored GROUP BY p_fast),
+pr AS (
+  SELECT t.th, t.pos_at, count(*) FILTER (WHERE s.is_fast_track = 1) AS tp, count(*) AS pp
+  FROM t JOIN scored s ON s.p_fast >= t.th GROUP BY t.th, t.pos_at
+)
+SELECT n_pos, CASE WHEN n_pos > 0 AND n_neg > 0 THEN (SELECT sum(pos_at / n_pos * tp / pp) FROM pr) END AS average_precision
+FROM c"""
+
+DURATION_ERRORS = f"""WITH {_SCORED_CTE}
+SELECT count(*) AS n, avg(abs(pred - wait_days)) AS mae, quantile_cont(abs(pred - wait_days), 0.5) AS median_ae,
+  avg(pred - wait_days) AS bias FROM review"""
+
+CONSTANT_BASELINES = f"""WITH {_SCORED_CTE},
+k AS (SELECT avg(wait_days) AS mean_days, quantile_cont(wait_days, 0.5) AS median_days FROM train_review),
+e AS (
+  SELECT avg(abs(wait_days - k.mean_days)) AS mean_mae, avg(abs(wait_days - k.median_days)) AS median_mae,
+    avg(abs(pred - wait_days)) AS model_mae FROM review, k
+)
+SELECT k.mean_days, k.median_days, e.mean_mae, e.median_mae,
+  CASE WHEN e.median_mae < e.mean_mae THEN 'median' WHEN e.mean_mae IS NOT NULL THEN 'mean' END AS best,
+  e.model_mae, e.model_mae < least(e.mean_mae, e.median_mae) AS model_better
+FROM k, e"""
+
+MAE_BY_YEAR = f"""WITH {_SCORED_CTE}
+SELECT filed_year, count(*) AS n, avg(abs(pred - wait_days)) AS mae FROM review GROUP BY filed_year"""
