@@ -51,13 +51,18 @@ def typed_columns(columns: list[str]) -> list[Column]:
     return out
 
 
-def type_permits(raw: DataFrame) -> DataFrame:
-    """Type every known column of a raw export; unknown columns are ignored.
+# Columns every cleaning run needs: the row id and the two dates of the wait.
+CORE_COLUMNS = ["createddate", "issuedate"]
 
-    Unused expressions are pruned by the optimizer, so a query that needs two
-    columns reads and parses only those two.
+
+def type_permits(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Type the known columns of a raw export (only ``keep`` plus the dates, if given).
+
+    The optimizer would prune unused expressions anyway; naming the needed
+    columns also keeps the plan small to build and analyse.
     """
-    return raw.select(*typed_columns(raw.columns))
+    cols = raw.columns if keep is None else [c for c in raw.columns if c in set(keep) | set(CORE_COLUMNS)]
+    return raw.select(*typed_columns(cols))
 
 
 def with_wait_targets(typed: DataFrame, keep_pending: bool = False) -> DataFrame:
@@ -84,18 +89,24 @@ def filing_calendar_columns(date_col: str = "createddate") -> list[Column]:
     ]
 
 
-def clean_permits(raw: DataFrame, keep_pending: bool = False) -> DataFrame:
+def clean_permits(raw: DataFrame, keep_pending: bool = False, keep: list[str] | None = None) -> DataFrame:
     """The clean permit table: typed columns, targets and filing calendar.
 
     Drops rows issued before filing, and rows never issued unless
-    ``keep_pending``. Rows whose filing date is unreadable stay, with a null wait.
+    ``keep_pending``. Rows whose filing date is unreadable stay, with a null
+    wait. ``keep`` limits the typed export columns to those a job needs.
     """
-    targets = with_wait_targets(type_permits(raw), keep_pending=keep_pending)
-    return (
-        targets.filter("kept")
-        .drop("kept", "log_target")
-        .withColumn("wait_days", F.col("wait_days_raw"))
-        .select("*", *filing_calendar_columns())
+    typed = type_permits(raw, keep)
+    wait = F.datediff("issuedate", "createddate")
+    kept = ~F.coalesce(wait < 0, F.lit(False))
+    if not keep_pending:
+        kept = kept & F.col("issuedate").isNotNull()
+    return typed.filter(kept).select(
+        "*",
+        wait.alias("wait_days_raw"),
+        wait.alias("wait_days"),
+        F.coalesce((wait == 0).cast("int"), F.lit(0)).alias("is_fast_track"),
+        *filing_calendar_columns(),
     )
 
 

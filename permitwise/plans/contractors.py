@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from permitwise.operators import history as H
 from permitwise.plans.permits import clean_permit_table
+from permitwise.schema import CONTRACTOR_COLS
 from permitwise.session import stage_dir
 from permitwise.sources.sinks import write_stage
 
 
 def keyed_permits(spark: SparkSession, base: str) -> DataFrame:
-    return H.with_contractor_key(clean_permit_table(spark, base))
+    return H.with_contractor_key(clean_permit_table(spark, base, keep=CONTRACTOR_COLS))
 
 
 def contractor_history(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,9 @@ from permitwise.schema import CATEGORICAL_FEATURES, FEATURE_ORDER, NUMERIC_FEATU
 from permitwise.session import stage_dir
 from permitwise.sources.sinks import write_stage
 
+# Export columns the feature table reads besides the dates.
+FEATURE_INPUTS = ["buildingpermitno"] + FEATURE_ORDER
+
 MAX_LISTED_CATEGORIES = 60
 
 
@@ -45,12 +48,12 @@ def fit_encoders(clean: DataFrame) -> EncoderState:
 
 def ordinal_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     """Category code table of the two categorical inputs, fitted on training years."""
-    return FE.fit_vocabulary(clean_permit_table(spark, base))
+    return FE.fit_vocabulary(clean_permit_table(spark, base, keep=FEATURE_INPUTS))
 
 
 def median_impute(spark: SparkSession, base: str) -> DataFrame:
     """Training median of the estimated value and how many clean rows it fills."""
-    clean = clean_permit_table(spark, base)
+    clean = clean_permit_table(spark, base, keep=FEATURE_INPUTS)
     c = NUMERIC_FEATURES[0]
     fit = FE.fit_medians(clean, [c]).select(F.col(c).alias("median_value"), F.col(f"n_fit_{c}").alias("n_fit"))
     filled = clean.agg(F.count_if(F.col(c).isNull()).alias("n_filled"))
@@ -58,7 +61,7 @@ def median_impute(spark: SparkSession, base: str) -> DataFrame:
 
 
 def split_rows(spark: SparkSession, base: str) -> DataFrame:
-    return FE.temporal_split(FE.trainable_rows(clean_permit_table(spark, base)))
+    return FE.temporal_split(FE.trainable_rows(clean_permit_table(spark, base, keep=FEATURE_INPUTS)))
 
 
 def winsorize_target(spark: SparkSession, base: str) -> DataFrame:
@@ -67,7 +70,7 @@ def winsorize_target(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_frame(spark: SparkSession, base: str, state: EncoderState | None = None) -> DataFrame:
-    clean = clean_permit_table(spark, base)
+    clean = clean_permit_table(spark, base, keep=FEATURE_INPUTS)
     st = state or fit_encoders(clean)
     return FE.feature_table(clean, st.vocabulary, st.medians, st.feature_order)
 
@@ -84,7 +87,7 @@ def leakage_guard(spark: SparkSession, base: str) -> DataFrame:
 
 def input_schema(spark: SparkSession, base: str) -> DataFrame:
     """Categories, flags and numbers the trained encoder accepts."""
-    vocab = FE.fit_vocabulary(clean_permit_table(spark, base))
+    vocab = FE.fit_vocabulary(clean_permit_table(spark, base, keep=FEATURE_INPUTS))
     known = vocab.filter(F.col("value") != UNKNOWN)
     cats = known.groupBy(F.col("column").alias("field")).agg(
         F.count(F.lit(1)).cast("int").alias("n_categories"),
@@ -111,7 +114,7 @@ def build_feature_table(spark: SparkSession, base: str, out: str | None = None)
     table, refuses post-filing inputs, and writes the table with overwrite.
     """
     path = out or stage_dir(spark, "features")
-    clean = clean_permit_table(spark, base)
+    clean = clean_permit_table(spark, base, keep=FEATURE_INPUTS)
     FE.assert_no_leakage(FEATURE_ORDER)
     state = fit_encoders(clean).save(f"{path}/encoders")
     table = FE.feature_table(clean, state.vocabulary, state.medians, state.feature_order)

@@ -29,7 +29,7 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def known_rows(spark: SparkSession, base: str) -> DataFrame:
-    return clean_permit_table(spark, base).filter(F.col("createddate").isNotNull() & F.col("wait_days").isNotNull())
+    return clean_permit_table(spark, base, keep=[]).filter(F.col("createddate").isNotNull() & F.col("wait_days").isNotNull())
 
 
 def scored_test_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -56,7 +56,7 @@ def score_forecasts(spark: SparkSession, base: str) -> DataFrame:
 def risk_band_mix(spark: SparkSession, base: str) -> DataFrame:
     """Forecast risk bands against actual waits per filing year."""
     fc = score_forecasts(spark, base)
-    clean = clean_permit_table(spark, base).select("permit_id", "filed_year", "wait_days", "is_fast_track")
+    clean = clean_permit_table(spark, base, keep=[]).select("permit_id", "filed_year", "wait_days", "is_fast_track")
     return (
         fc.join(clean, "permit_id")
         .groupBy("filed_year", "risk_band")

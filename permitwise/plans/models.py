@@ -14,7 +14,7 @@ from permitwise.operators import features as FE
 from permitwise.operators import forecast as FC
 from permitwise.operators import training as TR
 from permitwise.plans import applications as A
-from permitwise.plans.features import EncoderState, fit_encoders
+from permitwise.plans.features import FEATURE_INPUTS, EncoderState, fit_encoders
 from permitwise.plans.permits import clean_permit_table
 from permitwise.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, UNKNOWN, WORK_FLAGS
 from permitwise.session import checkpoint_root, stage_dir
@@ -25,7 +25,7 @@ BUNDLE_PARTS = ["classifier", "regressor", "encoders", "importances"]
 
 def split_features(spark: SparkSession, base: str, state: EncoderState | None = None) -> tuple[DataFrame, EncoderState]:
     """Trainable feature rows with split, filing year and the assembled vector."""
-    clean = clean_permit_table(spark, base)
+    clean = clean_permit_table(spark, base, keep=FEATURE_INPUTS)
     st = state or fit_encoders(clean)
     table = FE.feature_table(clean, st.vocabulary, st.medians, st.feature_order)
     rows = FE.temporal_split(FE.trainable_rows(table.withColumn("filed_year", F.year("createddate"))))
@@ -207,7 +207,7 @@ def encode_with(valid: DataFrame, state: EncoderState) -> DataFrame:
 
 def encode_applications(spark: SparkSession, base: str) -> DataFrame:
     """Valid applications encoded with encoders fitted on the permit export's training years."""
-    state = fit_encoders(clean_permit_table(spark, base))
+    state = fit_encoders(clean_permit_table(spark, base, keep=FEATURE_INPUTS))
     return encode_with(A.valid(spark, base), state)
 
 

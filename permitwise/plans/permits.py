@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from permitwise.functions.text import extract_region as region_expr
 from permitwise.operators import cleaning
-from permitwise.schema import CURRENCY_COLS, DATE_COLS, FLAG_COLS, NUMERIC_COLS
+from permitwise.schema import CURRENCY_COLS, DATE_COLS, FLAG_COLS, NUMERIC_COLS, WORK_FLAGS
 from permitwise.sources.tables import read_table
 
 
@@ -19,33 +19,34 @@ def permit_exports(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "permit_exports")
 
 
-def clean_permit_table(spark: SparkSession, base: str, keep_pending: bool = False) -> DataFrame:
-    return cleaning.clean_permits(permit_exports(spark, base), keep_pending=keep_pending)
+def clean_permit_table(spark: SparkSession, base: str, keep_pending: bool = False, keep: list[str] | None = None) -> DataFrame:
+    """Clean permits; ``keep`` names the export columns to type besides the dates (all if None)."""
+    return cleaning.clean_permits(permit_exports(spark, base), keep_pending=keep_pending, keep=keep)
 
 
 def parse_currency_columns(spark: SparkSession, base: str) -> DataFrame:
     """The three currency columns of every exported row as numbers."""
-    return cleaning.type_permits(permit_exports(spark, base)).select("permit_id", *CURRENCY_COLS)
+    return cleaning.type_permits(permit_exports(spark, base), CURRENCY_COLS).select("permit_id", *CURRENCY_COLS)
 
 
 def parse_date_columns(spark: SparkSession, base: str) -> DataFrame:
     """The four month/day/year dates of every exported row as dates."""
-    return cleaning.type_permits(permit_exports(spark, base)).select("permit_id", *DATE_COLS)
+    return cleaning.type_permits(permit_exports(spark, base), DATE_COLS).select("permit_id", *DATE_COLS)
 
 
 def parse_flag_columns(spark: SparkSession, base: str) -> DataFrame:
     """The eighteen Y/N flags of every exported row as non-null booleans."""
-    return cleaning.type_permits(permit_exports(spark, base)).select("permit_id", *FLAG_COLS)
+    return cleaning.type_permits(permit_exports(spark, base), FLAG_COLS).select("permit_id", *FLAG_COLS)
 
 
 def parse_numeric_columns(spark: SparkSession, base: str) -> DataFrame:
     """The eight area and count columns of every exported row as numbers."""
-    return cleaning.type_permits(permit_exports(spark, base)).select("permit_id", *NUMERIC_COLS)
+    return cleaning.type_permits(permit_exports(spark, base), NUMERIC_COLS).select("permit_id", *NUMERIC_COLS)
 
 
 def wait_targets(spark: SparkSession, base: str) -> DataFrame:
     """Wait, same-day label, log target and the keep decision of every exported row."""
-    typed = cleaning.type_permits(permit_exports(spark, base))
+    typed = cleaning.type_permits(permit_exports(spark, base), [])
     return cleaning.with_wait_targets(typed).select(
         "permit_id", "wait_days_raw", "is_fast_track", "log_target", "kept"
     )
@@ -53,7 +54,7 @@ def wait_targets(spark: SparkSession, base: str) -> DataFrame:
 
 def filing_calendar(spark: SparkSession, base: str) -> DataFrame:
     """Filing year, month and Monday-based weekday of every exported row."""
-    typed = cleaning.type_permits(permit_exports(spark, base))
+    typed = cleaning.type_permits(permit_exports(spark, base), [])
     return typed.select("permit_id", *cleaning.filing_calendar_columns())
 
 
@@ -70,30 +71,31 @@ def cleaning_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def wait_profile(spark: SparkSession, base: str) -> DataFrame:
     """Wait statistics and same-day share over all clean permits."""
-    return cleaning.wait_profile(clean_permit_table(spark, base))
+    return cleaning.wait_profile(clean_permit_table(spark, base, keep=[]))
 
 
 def wait_profile_by_class_year(spark: SparkSession, base: str) -> DataFrame:
     """How long permits wait and what share is issued the same day, by class and filing year."""
-    return cleaning.wait_profile_by(clean_permit_table(spark, base), ["commercialresidential", "filed_year"])
+    clean = clean_permit_table(spark, base, keep=["commercialresidential"])
+    return cleaning.wait_profile_by(clean, ["commercialresidential", "filed_year"])
 
 
 def wait_profile_by_region(spark: SparkSession, base: str) -> DataFrame:
     """Wait statistics per locality."""
-    clean = clean_permit_table(spark, base).withColumn("region", region_expr("jobaddress", "joblocation"))
+    clean = clean_permit_table(spark, base, keep=["jobaddress", "joblocation"]).withColumn("region", region_expr("jobaddress", "joblocation"))
     return cleaning.wait_profile_by(clean, ["region"], with_mean=False)
 
 
 def fast_track_rate_by_flag(spark: SparkSession, base: str) -> DataFrame:
     """Same-day share and median review wait for each kind of work."""
-    return cleaning.fast_track_rate_by_flag(clean_permit_table(spark, base))
+    return cleaning.fast_track_rate_by_flag(clean_permit_table(spark, base, keep=WORK_FLAGS))
 
 
 def trainable_split_counts(spark: SparkSession, base: str) -> DataFrame:
     """Trainable permits per temporal split."""
     from permitwise.operators.features import temporal_split, trainable_rows
 
-    rows = temporal_split(trainable_rows(clean_permit_table(spark, base)))
+    rows = temporal_split(trainable_rows(clean_permit_table(spark, base, keep=[])))
     return (
         rows.filter(F.col("split").isNotNull())
         .groupBy("split")
@@ -108,4 +110,4 @@ def trainable_split_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_wait_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate p50, p90 and p99 wait per filing year."""
-    return cleaning.approx_wait_quantiles(clean_permit_table(spark, base))
+    return cleaning.approx_wait_quantiles(clean_permit_table(spark, base, keep=[]))
