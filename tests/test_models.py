@@ -44,3 +44,14 @@ def test_one_class_training_is_refused(spark):
     df = spark.createDataFrame([(1.0, 0), (2.0, 0)], "x double, is_fast_track int")
     with pytest.raises(TR.TrainingDataError):
         TR.fit_fast_track(TR.assemble(df, ["estimatedvalueofwork"]))
+
+
+def test_triage_keeps_both_sides(spark, base, small_models):
+    from permitwise.plans import review as R
+    from permitwise.plans import triage as TG
+
+    rows = TG.triage_permits(spark, base).collect()
+    ok = {r.permit_id for r in R.parse_extraction_replies(spark, base).collect() if r.ok}
+    assert {r.permit_id for r in rows} == ok
+    assert all(r.overall_status in ("READY", "REVIEW", "INCOMPLETE") for r in rows)
+    assert all(r.risk_band is not None and r.commercialresidential is not None for r in rows)
