@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from permitwise.functions import json_values as J
 from permitwise.functions.text import strip_ends
@@ -13,7 +14,7 @@ from permitwise.plans import applications as A
 from permitwise.plans.features import ordinal_vocabulary
 from permitwise.schema import CATEGORICAL_FEATURES, WORK_FLAGS
 from permitwise.session import stage_dir
-from permitwise.sources.sinks import write_strict_json
+from permitwise.sources.sinks import write_stage, write_strict_json
 from permitwise.sources.tables import read_table
 
 TEXT_FIELDS = ["jobaddress", "applicant", "planmaker", "proposeduse"]
@@ -142,9 +143,32 @@ def review_fallback(spark: SparkSession, base: str) -> DataFrame:
     return fallback(spark, base)
 
 
-def reviewed_reports(spark: SparkSession, base: str) -> DataFrame:
-    fb = fallback(spark, base)
-    rows = backfilled(spark, base)
+def reviewed_reports(spark: SparkSession, base: str, stage: str | None = None) -> DataFrame:
+    """Nested reports of accepted applications: reviewer findings where usable, else the metadata check.
+
+    The two parsed inputs (application bodies and reviewer replies) feed
+    several branches; with ``stage`` they are written there once and read
+    back, so each text is parsed once and the lineage is cut.
+    """
+    ingested = A.ingested(spark, base)
+    parsed = parsed_replies(spark, base)
+    if stage:
+        ingested = write_stage(ingested, f"{stage}/applications")
+        parsed = write_stage(parsed, f"{stage}/replies")
+    valid = ingested.filter("is_valid")
+    catalog = A.catalog(spark, base)
+    pairs = RU.applicable_rules(RU.with_tags(valid), catalog)
+    files = plan_files(spark, base)
+    file_kinds = RV.file_kinds(files)
+    limits = RV.submission_limits(read_table(spark, base, "applications"), files)
+    accepted = valid.join(limits.filter("accepted").select("permit_id"), "permit_id", "left_semi")
+    fb = RV.review_fallback(accepted, files, RV.page_budget(file_kinds), replies(spark, base), parsed)
+    rows = RV.backfill_findings(parsed, RV.normalize_findings(parsed, pairs), pairs)
+    meta = RU.metadata_reports(valid, RU.metadata_findings(pairs))
+    return assemble_reviewed(fb, rows, meta, file_kinds)
+
+
+def assemble_reviewed(fb: DataFrame, rows: DataFrame, meta: DataFrame, file_kinds: DataFrame) -> DataFrame:
     item = F.struct("ordinal", "finding_id", "description", "status", "rationale", "required")
     rolled = rows.groupBy("permit_id").agg(F.sort_array(F.collect_list(item)).alias("_f"))
     review = rolled.select(
@@ -154,8 +178,7 @@ def reviewed_reports(spark: SparkSession, base: str) -> DataFrame:
         F.transform("_f", lambda x: F.struct(x["finding_id"].alias("id"), x["description"].alias("description"), x["status"].alias("status"), x["rationale"].alias("rationale"))).alias("r_findings"),
         F.exists("_f", lambda x: (x["status"] == "FAIL") & x["required"]).alias("r_req_fail"),
     )
-    meta = A.metadata_reports(spark, base)
-    file_warn = kinds(spark, base).filter(F.col("warning").isNotNull()).groupBy("permit_id").agg(
+    file_warn = file_kinds.filter(F.col("warning").isNotNull()).groupBy("permit_id").agg(
         F.transform(
             F.sort_array(F.collect_list(F.struct("position", "path", "warning"))),
             lambda x: F.format_string("%s: %s file", x["path"], x["warning"]),
@@ -195,8 +218,8 @@ def check_permits_reviewed(spark: SparkSession, base: str, out: str | None = Non
     """
     path = out or stage_dir(spark, "reviewed_reports")
     review_requests(spark, base).drop("attachments").write.mode("overwrite").parquet(f"{path}/requests")
-    write_strict_json(reviewed_reports(spark, base), f"{path}/reports")
-    schema = A.REPORT_SCHEMA.add("fallback_reason", "string")
+    write_strict_json(reviewed_reports(spark, base, stage=f"{path}/stages"), f"{path}/reports")
+    schema = T.StructType(A.REPORT_SCHEMA.fields + [T.StructField("fallback_reason", T.StringType())])
     return spark.read.schema(schema).json(f"{path}/reports").select(*A.REPORT_COLUMNS, "fallback_reason")
 
 
