@@ -35,12 +35,21 @@ def test_quota_example(spark):
     assert [got[i].day_rank for i in range(4)] == [1, 2, 3, 1]
 
 
-def _brute(rows, limit, window_s=60):
-    seen, events = set(), []
+def _first_copies(rows):
+    """The first-received copy of each event (ties broken by the remaining fields, nulls first)."""
+    def k(r):
+        return tuple((v is not None, v) for v in (r.received_ts, r.ts, r.key_id, r.host, r.endpoint, r.has_files))
+
+    best = {}
     for r in rows:
-        if r.event_id in seen:
-            continue
-        seen.add(r.event_id)
+        if r.event_id not in best or k(r) < k(best[r.event_id]):
+            best[r.event_id] = r
+    return list(best.values())
+
+
+def _brute(rows, limit, window_s=60):
+    events = []
+    for r in _first_copies(rows):
         ident = r.key_id if r.key_id else (r.host if r.host else "anonymous")
         events.append((AD_us(r.ts), r.event_id, ident))
     events.sort()
@@ -78,11 +87,8 @@ def test_sliding_matches_brute_force_on_odd_rows(spark, odd_base):
 
 def test_quota_matches_brute_force(spark, base):
     req = read_table(spark, base, "api_requests")
-    seen, per_day = set(), defaultdict(list)
-    for r in req.collect():
-        if r.event_id in seen:
-            continue
-        seen.add(r.event_id)
+    per_day = defaultdict(list)
+    for r in _first_copies(req.collect()):
         if r.has_files and r.endpoint in ("/check", "/extract"):
             t = AD_us(r.ts)
             per_day[t // (86400 * 1_000_000)].append((t, r.event_id, r.endpoint))
