@@ -17,7 +17,6 @@ object and text is the value's plain text form (``True`` for JSON true,
 from __future__ import annotations
 
 import json
-import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -167,7 +166,6 @@ def string_value(fields: Column, key: str) -> Column:
 
 
 TRUTHY = ["Y", "TRUE", "1", "YES"]
-_NUMBER_TEXT = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$")
 
 
 def score_flag(fields: Column, key: str) -> Column:

@@ -130,10 +130,6 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-def _fast_share(n_rows: Column) -> Column:
-    return F.sum("is_fast_track") / n_rows
-
-
 def wait_profile(clean: DataFrame) -> DataFrame:
     """Min, median, mean, p90 and max wait plus the same-day share over clean rows.
 

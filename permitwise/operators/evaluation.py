@@ -101,13 +101,17 @@ def predicted_days(z: Column) -> Column:
 
 def duration_errors(review: DataFrame, z: str = "log_wait", truth: str = "wait_days") -> DataFrame:
     """One row: n, MAE, interpolated median absolute error and bias (predicted - true)."""
+    from permitwise.operators.quantiles import exact_quantiles
+
     err = predicted_days(F.col(z)) - F.col(truth)
-    return review.select(err.alias("e")).agg(
+    errors = review.select(err.alias("e"))
+    median_ae = exact_quantiles(errors, F.abs(F.col("e")), [0.5])[0]
+    return errors.agg(
         F.count("e").alias("n"),
         F.avg(F.abs("e")).alias("mae"),
-        F.median(F.abs("e")).alias("median_ae"),
+        F.lit(median_ae).cast("double").alias("median_ae"),
         F.avg("e").alias("bias"),
-    )
+    ).select("n", "mae", F.when(F.col("n") > 0, F.col("median_ae")).alias("median_ae"), "bias")
 
 
 def mae_by_year(review: DataFrame, z: str = "log_wait", truth: str = "wait_days") -> DataFrame:

@@ -24,7 +24,6 @@ from permitwise.schema import (
     TRAIN_MAX_YEAR,
     UNKNOWN,
     VALIDATION_YEAR,
-    WORK_FLAGS,
 )
 
 
@@ -77,12 +76,17 @@ def fit_vocabulary(clean: DataFrame, columns: list[str] = CATEGORICAL_FEATURES,
 
 
 def fit_medians(clean: DataFrame, columns: list[str] = NUMERIC_FEATURES, train_max_year: int = TRAIN_MAX_YEAR) -> DataFrame:
-    """One row: the interpolated training median of each numeric input, plus counts."""
+    """One row: the interpolated training median of each numeric input, plus counts.
+
+    Money values have high cardinality, so the median is found with the
+    two-pass exact quantile rather than an all-values buffer.
+    """
+    from permitwise.operators.quantiles import exact_quantiles
+
     train = clean.filter(is_training(train_max_year=train_max_year))
-    aggs = []
-    for c in columns:
-        aggs += [F.median(c).alias(c), F.count(c).alias(f"n_fit_{c}")]
-    return train.agg(*aggs)
+    meds = {c: exact_quantiles(train, c, [0.5])[0] for c in columns}
+    counts = train.agg(*[F.count(c).alias(f"n_fit_{c}") for c in columns])
+    return counts.select(*[F.lit(meds[c]).cast("double").alias(c) for c in columns], *[f"n_fit_{c}" for c in columns])
 
 
 def encode_categories(df: DataFrame, vocab: DataFrame, columns: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
@@ -154,6 +158,3 @@ def winsorize_target(rows: DataFrame, quantile: float = 0.995) -> DataFrame:
         F.log1p(capped).alias("target"),
     )
 
-
-def flag_feature_cols() -> list[str]:
-    return list(WORK_FLAGS)

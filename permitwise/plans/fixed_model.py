@@ -25,7 +25,8 @@ def model_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "feature_importance")
+    """Global importances; repeated (stage, position) rows are copies and count once."""
+    return read_table(spark, base, "feature_importance").dropDuplicates(["stage", "position"])
 
 
 def known_rows(spark: SparkSession, base: str) -> DataFrame:
