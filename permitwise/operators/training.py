@@ -35,6 +35,22 @@ REGRESSOR_PARAMS = BoostParams(trees=500)
 WINSOR_QUANTILE = 0.995
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def sized_for_boosting(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Cache the training rows in about ``rows_per_partition`` rows per partition.
+
+    Boosting runs several jobs per tree; small inputs spread over many
+    partitions pay the per-task cost on every one of them.
+    """
+    n = df.count()
+    k = max(1, -(-n // rows_per_partition))
+    if k < df.rdd.getNumPartitions():
+        df = df.coalesce(k)
+    return df.cache()
+
+
 class TrainingDataError(ValueError):
     """The training split cannot fit a model (empty or one class)."""
 
@@ -69,7 +85,7 @@ def fit_fast_track(train: DataFrame, p: BoostParams | None = None, label: str =
         featureSubsetStrategy=str(p.feature_sample),
         seed=p.seed,
     )
-    return gbt.fit(train.select("features", F.col(label).cast("double").alias(label)))
+    return gbt.fit(sized_for_boosting(train.select("features", F.col(label).cast("double").alias(label))))
 
 
 def winsor_cap(train: DataFrame, q: float = WINSOR_QUANTILE) -> DataFrame:
@@ -98,7 +114,7 @@ def fit_duration(train: DataFrame, p: BoostParams | None = None) -> GBTRegressio
         featureSubsetStrategy=str(p.feature_sample),
         seed=p.seed,
     )
-    return gbt.fit(slow.select("features", "target"))
+    return gbt.fit(sized_for_boosting(slow.select("features", "target")))
 
 
 def score(df: DataFrame, clf: GBTClassificationModel, reg: GBTRegressionModel) -> DataFrame:
