@@ -104,44 +104,26 @@ def quantile_scale(history: DataFrame, lo: float = 0.05, hi: float = 0.95, train
     """One row: n_fit, p5, p95 and spread of avg_wait over fit rows.
 
     Fit rows are keyed rows with a filing date from training years, or all
-    keyed rows with a filing date when no training row exists. Rows sharing a
-    (key, filing date) share their history, so they are counted once with a
-    weight before the exact weighted percentile; with ``approx_accuracy`` a
-    bounded sketch is used instead.
+    keyed rows with a filing date when no training row exists. The exact
+    percentiles use the two-pass quantile (a sketch brackets each rank, only
+    the bracketing band is ranked); with ``approx_accuracy`` the sketch alone
+    is used.
     """
     base = history.filter(F.col("contractor_key").isNotNull() & F.col("createddate").isNotNull())
     if approx_accuracy is not None:
         return _approx_quantile_scale(base, lo, hi, train_max_year, approx_accuracy)
-    weighted = base.groupBy("avg_wait", is_training(train_max_year=train_max_year).alias("train")).agg(
-        F.count(F.lit(1)).alias("weight")
-    )
-    has_train = F.sum(F.when(F.col("train"), F.col("weight"))) > 0
-    in_train = F.col("train") & F.col("avg_wait").isNotNull()
-    in_all = F.col("avg_wait").isNotNull()
-    train_w = F.when(in_train, F.col("weight"))
-    all_w = F.when(in_all, F.col("weight"))
-
-    def pct(p, cond):
-        return F.percentile(F.when(cond, F.col("avg_wait")), p, F.col("weight"))
-
-    agg = weighted.agg(
-        has_train.alias("_has_train"),
-        F.sum(train_w).alias("_n_train"),
-        F.sum(all_w).alias("_n_all"),
-        pct(lo, in_train).alias("_lo_train"),
-        pct(hi, in_train).alias("_hi_train"),
-        pct(lo, in_all).alias("_lo_all"),
-        pct(hi, in_all).alias("_hi_all"),
-    )
-    t = F.coalesce(F.col("_has_train"), F.lit(False))
-    n_fit = F.coalesce(F.when(t, F.col("_n_train")).otherwise(F.col("_n_all")), F.lit(0)).cast("bigint")
-    p_lo = F.when(n_fit > 0, F.when(t, F.col("_lo_train")).otherwise(F.col("_lo_all")))
-    p_hi = F.when(n_fit > 0, F.when(t, F.col("_hi_train")).otherwise(F.col("_hi_all")))
-    return agg.select(
+    from permitwise.operators.quantiles import exact_quantiles
+
+    train = base.filter(is_training(train_max_year=train_max_year))
+    fit = train if train.limit(1).count() > 0 else base
+    p_lo, p_hi = exact_quantiles(fit, "avg_wait", [lo, hi])
+    counts = fit.agg(F.count("avg_wait").alias("n_fit"))
+    n_fit = F.col("n_fit")
+    return counts.select(
         n_fit.alias("n_fit"),
-        p_lo.alias("p5"),
-        p_hi.alias("p95"),
-        F.when(n_fit > 0, F.greatest(p_hi - p_lo, F.lit(1.0))).alias("spread"),
+        F.when(n_fit > 0, F.lit(p_lo)).cast("double").alias("p5"),
+        F.when(n_fit > 0, F.lit(p_hi)).cast("double").alias("p95"),
+        F.when(n_fit > 0, F.greatest(F.lit(p_hi) - F.lit(p_lo), F.lit(1.0))).cast("double").alias("spread"),
     )
 
 
