@@ -55,3 +55,12 @@ def test_triage_keeps_both_sides(spark, base, small_models):
     assert {r.permit_id for r in rows} == ok
     assert all(r.overall_status in ("READY", "REVIEW", "INCOMPLETE") for r in rows)
     assert all(r.risk_band is not None and r.commercialresidential is not None for r in rows)
+
+
+def test_stream_forecast_equals_batch(spark, base, small_models):
+    from permitwise.plans import models as M
+    from permitwise.plans import streams as ST
+
+    batch = sorted((r.permit_id, r.expected_wait_days, r.risk_band) for r in M.forecast_permits(spark, base).collect())
+    stream = sorted((r.permit_id, r.expected_wait_days, r.risk_band) for r in ST.stream_forecast_applications(spark, base).collect())
+    assert stream == batch
