@@ -112,18 +112,21 @@ def quantile_scale(history: DataFrame, lo: float = 0.05, hi: float = 0.95, train
     base = history.filter(F.col("contractor_key").isNotNull() & F.col("createddate").isNotNull())
     if approx_accuracy is not None:
         return _approx_quantile_scale(base, lo, hi, train_max_year, approx_accuracy)
+    from pyspark import StorageLevel
+
     from permitwise.operators.quantiles import exact_quantiles
 
-    train = base.filter(is_training(train_max_year=train_max_year))
-    fit = train if train.limit(1).count() > 0 else base
-    p_lo, p_hi = exact_quantiles(fit, "avg_wait", [lo, hi])
-    counts = fit.agg(F.count("avg_wait").alias("n_fit"))
-    n_fit = F.col("n_fit")
-    return counts.select(
-        n_fit.alias("n_fit"),
-        F.when(n_fit > 0, F.lit(p_lo)).cast("double").alias("p5"),
-        F.when(n_fit > 0, F.lit(p_hi)).cast("double").alias("p95"),
-        F.when(n_fit > 0, F.greatest(F.lit(p_hi) - F.lit(p_lo), F.lit(1.0))).cast("double").alias("spread"),
+    vals = base.select("avg_wait", is_training(train_max_year=train_max_year).alias("train")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit = vals.filter("train") if vals.filter("train").limit(1).count() > 0 else vals
+        n_fit = fit.filter(F.col("avg_wait").isNotNull()).count()
+        p_lo, p_hi = exact_quantiles(fit, "avg_wait", [lo, hi])
+    finally:
+        vals.unpersist()
+    spread = max(p_hi - p_lo, 1.0) if n_fit > 0 else None
+    return history.sparkSession.createDataFrame(
+        [(n_fit, p_lo if n_fit else None, p_hi if n_fit else None, spread)],
+        "n_fit bigint, p5 double, p95 double, spread double",
     )
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,13 +67,17 @@ def _kth_values(values: DataFrame, ranks: list[int], n: int, accuracy: int, max_
 def exact_quantiles(df: DataFrame, col: str | Column, qs: list[float], accuracy: int = SKETCH_ACCURACY, max_band: int = MAX_BAND_ROWS) -> list[float | None]:
     """Exact linearly interpolated quantiles of a numeric column (nulls and NaN ignored)."""
     c = F.col(col) if isinstance(col, str) else col
-    values = df.select(c.cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    n = values.count()
-    if n == 0:
-        return [None for _ in qs]
-    pos = [(n - 1) * q for q in qs]
-    ranks = sorted({int(math.floor(p)) for p in pos} | {int(math.ceil(p)) for p in pos})
-    kth = _kth_values(values, ranks, n, accuracy, max_band)
+    # The passes below all read this one column; keep it instead of recomputing its lineage.
+    values = df.select(c.cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = values.count()
+        if n == 0:
+            return [None for _ in qs]
+        pos = [(n - 1) * q for q in qs]
+        ranks = sorted({int(math.floor(p)) for p in pos} | {int(math.ceil(p)) for p in pos})
+        kth = _kth_values(values, ranks, n, accuracy, max_band)
+    finally:
+        values.unpersist()
     out = []
     for p in pos:
         a, b = kth[int(math.floor(p))], kth[int(math.ceil(p))]

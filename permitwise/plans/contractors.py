@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from permitwise.operators import history as H
 from permitwise.plans.permits import clean_permit_table
 from permitwise.schema import CONTRACTOR_COLS
-from permitwise.session import stage_dir
+from permitwise.session import checkpoint_root, stage_dir
 from permitwise.sources.sinks import write_stage
 
 
@@ -44,7 +44,17 @@ def approx_contractor_quantile_scale(spark: SparkSession, base: str, accuracy: i
 
 
 def score_table(spark: SparkSession, base: str) -> DataFrame:
-    hist = contractor_history(spark, base)
+    """Scores of every clean permit.
+
+    The history feeds both the fitted scale and the scores, so its narrow
+    columns are checkpointed once (below spark.checkpoint.dir) and read twice.
+    """
+    checkpoint_root(spark)
+    hist = (
+        contractor_history(spark, base)
+        .select("permit_id", "contractor_key", "createddate", "filed_year", "volume", "avg_wait", "years_since")
+        .checkpoint()
+    )
     return H.contractor_scores(hist, H.quantile_scale(hist))
 
 
