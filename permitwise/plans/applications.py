@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from permitwise.functions import json_values as J
 from permitwise.operators import rules as RU
 from permitwise.schema import WORK_FLAGS
-from permitwise.session import stage_dir
+from permitwise.session import checkpoint_root, stage_dir
 from permitwise.sources.applications import ingest, valid_applications
 from permitwise.sources.sinks import write_strict_json
 from permitwise.sources.tables import read_table
@@ -145,7 +145,11 @@ def check_permits(spark: SparkSession, base: str, out: str | None = None) -> Dat
     returned table is the flat summary read back from them.
     """
     path = out or stage_dir(spark, "check_reports")
-    write_strict_json(metadata_reports(spark, base), path)
+    checkpoint_root(spark)
+    # The parsed records feed both the rule join and the report; parse them once.
+    parsed = valid(spark, base).select("permit_id", "fields").checkpoint()
+    findings = RU.metadata_findings(RU.applicable_rules(RU.with_tags(parsed), catalog(spark, base)))
+    write_strict_json(RU.metadata_reports(parsed, findings), path)
     return spark.read.schema(REPORT_SCHEMA).json(path).select(*REPORT_COLUMNS)
 
 

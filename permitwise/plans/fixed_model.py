@@ -15,7 +15,7 @@ from permitwise.operators import evaluation as E
 from permitwise.operators import forecast as FC
 from permitwise.plans.permits import clean_permit_table
 from permitwise.schema import TEST_MIN_YEAR, TRAIN_MAX_YEAR
-from permitwise.session import stage_dir
+from permitwise.session import checkpoint_root, stage_dir
 from permitwise.sources.sinks import read_json, write_strict_json
 from permitwise.sources.tables import read_table
 
@@ -209,9 +209,10 @@ def model_card(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     The card is written as strict JSON (non-finite numbers as null) and read
     back with a fixed schema, as a cached metrics file would be.
     """
-    card = model_card_frame(
-        scored_test_rows(spark, base), train_review_rows(spark, base), feature_importance(spark, base)
-    )
+    checkpoint_root(spark)
+    # The scored test rows feed seven aggregates; checkpoint them once.
+    scored = scored_test_rows(spark, base).checkpoint()
+    card = model_card_frame(scored, train_review_rows(spark, base), feature_importance(spark, base))
     path = out or stage_dir(spark, "model_card")
     write_strict_json(card.coalesce(1), path)
     return read_model_card(spark, path)
