@@ -32,12 +32,11 @@ def score_prefix_counts(df: DataFrame, score: str, label: str, buckets: int = SC
             F.count_if(F.col(label) != 1).alias("neg"),
         )
     )
-    rng = per_score.agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    width = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(1e-300))
-    bucket = F.least(
-        F.floor((F.col("score") - F.col("_lo")) / width * F.lit(buckets)).cast("int"), F.lit(buckets - 1)
-    )
-    with_bucket = per_score.crossJoin(F.broadcast(rng)).withColumn("bucket", bucket).drop("_lo", "_hi")
+    rng = per_score.agg(F.min("score").alias("lo"), F.max("score").alias("hi")).first()
+    lo = rng.lo if rng.lo is not None else 0.0
+    width = max((rng.hi if rng.hi is not None else lo) - lo, 1e-300)
+    bucket = F.least(F.floor((F.col("score") - F.lit(lo)) / F.lit(width) * F.lit(buckets)).cast("int"), F.lit(buckets - 1))
+    with_bucket = per_score.withColumn("bucket", bucket)
     totals = with_bucket.groupBy("bucket").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     # At most `buckets` rows: a single ordered window here is bounded by design.
@@ -84,12 +83,12 @@ def roc_auc(df: DataFrame, score: str, label: str) -> DataFrame:
 def average_precision(df: DataFrame, score: str, label: str) -> DataFrame:
     """One row: n_pos and the step-wise average precision over distinct scores."""
     pc = score_prefix_counts(df, score, label)
-    tot = pc.agg(F.sum("pos").alias("_tp_all"), F.sum("neg").alias("_fp_all"))
-    j = pc.crossJoin(F.broadcast(tot))
-    tp = F.col("_tp_all") - F.col("pos_below")  # positives scoring >= this threshold
-    fp = F.col("_fp_all") - F.col("neg_below")
-    term = F.col("pos").cast("double") / F.col("_tp_all") * (tp / (tp + fp))
-    agg = j.agg(F.first("_tp_all").alias("n_pos"), F.first("_fp_all").alias("n_neg"), F.sum(term).alias("_ap"))
+    tot = pc.agg(F.sum("pos").alias("tp"), F.sum("neg").alias("fp")).first()
+    tp_all, fp_all = int(tot.tp or 0), int(tot.fp or 0)
+    tp = F.lit(tp_all) - F.col("pos_below")  # positives scoring >= this threshold
+    fp = F.lit(fp_all) - F.col("neg_below")
+    term = F.col("pos").cast("double") / F.lit(max(tp_all, 1)) * (tp / (tp + fp))
+    agg = pc.agg(F.sum(term).alias("_ap")).select(F.lit(tp_all).alias("n_pos"), F.lit(fp_all).alias("n_neg"), "_ap")
     n_pos = F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint")
     n_neg = F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint")
     return agg.select(n_pos.alias("n_pos"), F.when((n_pos > 0) & (n_neg > 0), F.col("_ap")).alias("average_precision"))
@@ -121,17 +120,15 @@ def mae_by_year(review: DataFrame, z: str = "log_wait", truth: str = "wait_days"
 
 def constant_baselines(train_review: DataFrame, test_review: DataFrame, z: str = "log_wait", truth: str = "wait_days") -> DataFrame:
     """Mean and median of training review waits, each constant's test MAE, and the model's."""
-    consts = train_review.agg(F.avg(truth).alias("mean_days"), F.median(truth).alias("median_days"))
-    t = test_review.crossJoin(F.broadcast(consts))
-    agg = t.agg(
-        F.first("mean_days").alias("mean_days"),
-        F.first("median_days").alias("median_days"),
-        F.avg(F.abs(F.col(truth) - F.col("mean_days"))).alias("mean_mae"),
-        F.avg(F.abs(F.col(truth) - F.col("median_days"))).alias("median_mae"),
+    consts = train_review.agg(F.avg(truth).alias("mean_days"), F.median(truth).alias("median_days")).first()
+    mean_days = F.lit(consts.mean_days).cast("double")
+    median_days = F.lit(consts.median_days).cast("double")
+    # A global aggregate yields one row even over an empty test side, so the constants are always reported.
+    agg = test_review.agg(
+        F.avg(F.abs(F.col(truth) - mean_days)).alias("mean_mae"),
+        F.avg(F.abs(F.col(truth) - median_days)).alias("median_mae"),
         F.avg(F.abs(predicted_days(F.col(z)) - F.col(truth))).alias("model_mae"),
-    )
-    # An empty test side still reports the constants.
-    agg = consts.crossJoin(agg.drop("mean_days", "median_days"))
+    ).select(mean_days.alias("mean_days"), median_days.alias("median_days"), "mean_mae", "median_mae", "model_mae")
     best = F.when(F.col("median_mae") < F.col("mean_mae"), "median").otherwise("mean")
     best_mae = F.when(F.col("median_mae") < F.col("mean_mae"), F.col("median_mae")).otherwise(F.col("mean_mae"))
     return agg.select(

@@ -111,8 +111,10 @@ def feature_table(clean: DataFrame, vocab: DataFrame, medians: DataFrame, featur
     present = set(clean.columns)
     med_cols = [c for c in NUMERIC_FEATURES if c in present]
     enc = encode_categories(clean, vocab, [c for c in CATEGORICAL_FEATURES if c in present])
-    # The medians are one row; attaching them is a broadcast of a single row.
-    enc = enc.crossJoin(F.broadcast(medians.select(*[F.col(c).alias(f"_med_{c}") for c in med_cols])))
+    # The medians are one row of scalars; they are attached as literals.
+    med_row = medians.select(*med_cols).first() if med_cols else None
+    for c in med_cols:
+        enc = enc.withColumn(f"_med_{c}", F.lit(med_row[c]).cast("double"))
     cols = []
     for c in feature_order:
         if c not in present:
@@ -145,12 +147,12 @@ def winsorize_target(rows: DataFrame, quantile: float = 0.995) -> DataFrame:
     """Cap train and validation waits at the training ``quantile`` of wait days.
 
     The cap is one exact interpolated percentile over all training rows
-    (zeros included), attached as a one-row broadcast; test rows are left out.
+    (zeros included), attached as a literal; test rows are left out.
     """
-    cap = rows.filter(F.col("split") == "train").agg(F.percentile("wait_days", quantile).alias("_cap"))
+    cap = rows.filter(F.col("split") == "train").agg(F.percentile("wait_days", quantile).alias("cap")).first().cap
     kept = rows.filter(F.col("split").isin("train", "validation"))
-    capped = F.least(F.col("wait_days").cast("double"), F.col("_cap"))
-    return kept.crossJoin(F.broadcast(cap)).select(
+    capped = F.least(F.col("wait_days").cast("double"), F.lit(cap).cast("double"))
+    return kept.select(
         "permit_id",
         "split",
         "wait_days",

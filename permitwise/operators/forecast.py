@@ -79,6 +79,24 @@ def factor_table(importances: DataFrame, classifier: str = "classifier", regress
     return merged.agg(F.sort_array(F.collect_list(F.struct("ord", "feature", "a", "b"))).alias("factors"))
 
 
+FACTOR_TYPE = "array<struct<ord:int,feature:string,a:double,b:double>>"
+
+
+def factor_literal(importances: DataFrame) -> Column:
+    """The merged factor list (at most 2k entries by construction) as a literal array column."""
+    entries = factor_table(importances).first().factors or []
+    items = [
+        F.struct(
+            F.lit(int(e["ord"])).alias("ord"),
+            F.lit(e["feature"]).alias("feature"),
+            F.lit(float(e["a"])).alias("a"),
+            F.lit(float(e["b"])).alias("b"),
+        )
+        for e in entries
+    ]
+    return F.array(*items).cast(FACTOR_TYPE) if items else F.array().cast(FACTOR_TYPE)
+
+
 def blended_factors(p: Column, factors: Column, keep: int = TOP_FACTORS) -> Column:
     """Array of (feature, importance) blended by ``p``, sorted, first ``keep``."""
     weighted = F.transform(
@@ -102,10 +120,9 @@ def blended_factors(p: Column, factors: Column, keep: int = TOP_FACTORS) -> Colu
 
 def top_factor_rows(scores: DataFrame, importances: DataFrame, p: str = "p_fast") -> DataFrame:
     """One row per (permit, rank) of its blended top factors."""
-    table = F.broadcast(factor_table(importances))
-    with_list = scores.select("permit_id", p).crossJoin(table)
-    return with_list.select(
-        "permit_id", F.posexplode(blended_factors(F.col(p), F.col("factors"))).alias("pos", "f")
+    factors = factor_literal(importances)
+    return scores.select(
+        "permit_id", F.posexplode(blended_factors(F.col(p), factors)).alias("pos", "f")
     ).select(
         "permit_id",
         (F.col("pos") + 1).cast("int").alias("rank"),

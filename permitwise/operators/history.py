@@ -160,10 +160,10 @@ def score_expr(avg_wait: Column, volume: Column, years_since: Column, p5: Column
 def contractor_scores(history: DataFrame, scale: DataFrame) -> DataFrame:
     """Score every row; neutral 50 without key, filing date or history.
 
-    ``scale`` is a single row, attached by broadcast.
+    ``scale`` is a single row; its two numbers are attached as literals.
     """
-    s = F.broadcast(scale.select(F.col("p5").alias("_p5"), F.col("spread").alias("_spread")))
-    joined = history.crossJoin(s)
+    sc = scale.first()
+    joined = history.withColumn("_p5", F.lit(sc.p5).cast("double")).withColumn("_spread", F.lit(sc.spread).cast("double"))
     no_history = F.col("contractor_key").isNull() | F.col("createddate").isNull() | (F.col("volume") == 0)
     score = F.when(no_history, F.lit(NEUTRAL_SCORE)).otherwise(
         F.when(

@@ -94,8 +94,9 @@ def winsor_cap(train: DataFrame, q: float = WINSOR_QUANTILE) -> DataFrame:
 
 
 def duration_target(df: DataFrame, cap: DataFrame) -> DataFrame:
-    c = F.least(F.col("wait_days").cast("double"), F.col("cap"))
-    return df.crossJoin(F.broadcast(cap)).withColumn("target", F.log1p(c)).drop("cap")
+    value = cap.first().cap
+    c = F.least(F.col("wait_days").cast("double"), F.lit(value).cast("double"))
+    return df.withColumn("target", F.log1p(c))
 
 
 def fit_duration(train: DataFrame, p: BoostParams | None = None) -> GBTRegressionModel:

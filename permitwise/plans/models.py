@@ -192,8 +192,9 @@ def encode_with(valid: DataFrame, state: EncoderState) -> DataFrame:
     cats = [F.coalesce(F.when(J.present(f, c), J.vtext(f, c)), F.lit(UNKNOWN)).alias(c) for c in CATEGORICAL_FEATURES]
     base = valid.select("permit_id", *cats, J.money_value(f).alias("estimatedvalueofwork"), *[J.score_flag(f, c).cast("double").alias(c) for c in WORK_FLAGS])
     enc = FE.encode_categories(base, state.vocabulary)
-    med = state.medians.select(*[F.col(c).alias(f"_med_{c}") for c in NUMERIC_FEATURES])
-    enc = enc.crossJoin(F.broadcast(med))
+    med = state.medians.select(*NUMERIC_FEATURES).first()
+    for c in NUMERIC_FEATURES:
+        enc = enc.withColumn(f"_med_{c}", F.lit(med[c]).cast("double"))
     cols = []
     for c in state.feature_order:
         if c in NUMERIC_FEATURES:
@@ -216,15 +217,15 @@ def forecast_frame(encoded: DataFrame, bundle: Bundle) -> DataFrame:
     p, z = F.col("p_fast"), F.col("log_wait")
     low, high = FC.wait_interval(p, z)
     exp = FC.expected_wait(p, z)
-    table = F.broadcast(FC.factor_table(bundle.importances))
-    return scored.crossJoin(table).select(
+    factors = FC.factor_literal(bundle.importances)
+    return scored.select(
         "permit_id",
         F.bround(p, 3).alias("fast_track_probability"),
         F.bround(exp, 1).alias("expected_wait_days"),
         F.bround(low, 1).alias("ci_low"),
         F.bround(high, 1).alias("ci_high"),
         FC.risk_band(exp).alias("risk_band"),
-        FC.blended_factors(p, F.col("factors")).alias("top_factors"),
+        FC.blended_factors(p, factors).alias("top_factors"),
     )
 
 
