@@ -88,3 +88,13 @@ def test_leakage_is_refused():
 
     with pytest.raises(LeakageError):
         assert_no_leakage(["estimatedvalueofwork", "issuedate"])
+
+
+def test_metrics_on_empty_input(spark):
+    empty = spark.createDataFrame([], "s double, y int, log_wait double, wait_days int")
+    assert E.roc_auc(empty, "s", "y").first().roc_auc is None
+    assert E.average_precision(empty, "s", "y").first().average_precision is None
+    d = E.duration_errors(empty).first()
+    assert d.n == 0 and d.mae is None and d.median_ae is None
+    b = E.constant_baselines(empty, empty).first()
+    assert b.mean_days is None and b.model_better is None
