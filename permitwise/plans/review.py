@@ -58,15 +58,20 @@ def accepted_valid(spark: SparkSession, base: str) -> DataFrame:
 
 def review_requests(spark: SparkSession, base: str) -> DataFrame:
     """One reviewer request per accepted application with granted pages: rules, attachments, prompt."""
-    granted = budget(spark, base).filter(F.col("granted_pages") > 0)
+    return requests_from(accepted_valid(spark, base), A.rule_pairs(spark, base), budget(spark, base))
+
+
+def requests_from(accepted: DataFrame, pairs: DataFrame, budget_df: DataFrame) -> DataFrame:
+    """Build the request table from accepted parsed applications, their rule pairs and the page budget."""
+    granted = budget_df.filter(F.col("granted_pages") > 0)
     att = granted.groupBy("permit_id").agg(
         F.sort_array(F.collect_list(F.struct("position", "path", "mime", "granted_pages"))).alias("attachments"),
         F.sum("granted_pages").cast("int").alias("total_pages"),
     )
-    rules = A.rule_pairs(spark, base).groupBy("permit_id").agg(
+    rules = pairs.groupBy("permit_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("position", "rule_id"))), lambda x: x["rule_id"]).alias("rule_ids")
     )
-    apps = accepted_valid(spark, base).select("permit_id", "fields").join(att, "permit_id").join(rules, "permit_id", "left")
+    apps = accepted.select("permit_id", "fields").join(att, "permit_id").join(rules, "permit_id", "left")
     f = F.col("fields")
     ids = F.coalesce(F.col("rule_ids"), F.array().cast("array<string>"))
     prompt = F.format_string(
@@ -143,7 +148,7 @@ def review_fallback(spark: SparkSession, base: str) -> DataFrame:
     return fallback(spark, base)
 
 
-def reviewed_reports(spark: SparkSession, base: str, stage: str | None = None) -> DataFrame:
+def reviewed_reports(spark: SparkSession, base: str, stage: str | None = None, requests_out: str | None = None) -> DataFrame:
     """Nested reports of accepted applications: reviewer findings where usable, else the metadata check.
 
     The two parsed inputs (application bodies and reviewer replies) feed
@@ -162,7 +167,10 @@ def reviewed_reports(spark: SparkSession, base: str, stage: str | None = None) -
     file_kinds = RV.file_kinds(files)
     limits = RV.submission_limits(read_table(spark, base, "applications"), files)
     accepted = valid.join(limits.filter("accepted").select("permit_id"), "permit_id", "left_semi")
-    fb = RV.review_fallback(accepted, files, RV.page_budget(file_kinds), replies(spark, base), parsed)
+    budget_df = RV.page_budget(file_kinds)
+    if requests_out:
+        requests_from(accepted, pairs, budget_df).drop("attachments").write.mode("overwrite").parquet(requests_out)
+    fb = RV.review_fallback(accepted, files, budget_df, replies(spark, base), parsed)
     rows = RV.backfill_findings(parsed, RV.normalize_findings(parsed, pairs), pairs)
     meta = RU.metadata_reports(valid, RU.metadata_findings(pairs))
     return assemble_reviewed(fb, rows, meta, file_kinds)
@@ -217,8 +225,8 @@ def check_permits_reviewed(spark: SparkSession, base: str, out: str | None = Non
     returns the flat summary read back from the reports.
     """
     path = out or stage_dir(spark, "reviewed_reports")
-    review_requests(spark, base).drop("attachments").write.mode("overwrite").parquet(f"{path}/requests")
-    write_strict_json(reviewed_reports(spark, base, stage=f"{path}/stages"), f"{path}/reports")
+    reports = reviewed_reports(spark, base, stage=f"{path}/stages", requests_out=f"{path}/requests")
+    write_strict_json(reports, f"{path}/reports")
     schema = T.StructType(A.REPORT_SCHEMA.fields + [T.StructField("fallback_reason", T.StringType())])
     return spark.read.schema(schema).json(f"{path}/reports").select(*A.REPORT_COLUMNS, "fallback_reason")
 
