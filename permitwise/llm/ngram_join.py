@@ -9,9 +9,9 @@ each band. Segment hashes of all sets meet in buckets. A set that shares too few
 of its segments with any other has no partner and leaves; the others look up
 their rarest shared segments only. Every candidate pair is verified exactly.
 
-Copies collapse first. Groups of near copies are then joined to one leader
-each, and only segments that still connect different groups are expanded into
-pairs, so a group of k near copies costs about k comparisons.
+Copies collapse first. Near copies are then joined to a few leaders each. Where
+shared segments still connect different groups, the sets outside the largest
+group are compared with the others in blocks.
 
 Texts without words (null, empty, white space) have empty sets and are linked
 with nothing. Repeated rows are copies of each other. Other columns are
@@ -37,6 +37,9 @@ from permitwise.sources.tables import read_table
 SHINGLES_PER_BUCKET = 2_000_000
 SHINGLES_PER_BLOB = 2_000_000
 FILTER_BITS = 27
+LEADERS = 4
+LEADER_TURNS = 1
+BLOCK = 512
 U64 = np.uint64
 
 
@@ -286,25 +289,95 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(linked, "a long, b long")
 
 
-def remaining_pairs(found: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of sets in different groups that share enough of their looked-up segments."""
+def open_segments(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Looked-up segments whose sets are not all in one group of linked sets yet: one row per segment and set."""
     group = F.coalesce("component", "set_id").alias("group")
-    rows = found.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", "size", "probes", "need", group, F.posexplode("keys").alias("at", "key")
-    )
-    rows = stage(rows.select("set_id", "size", "need", "group", "key", (F.col("at") < F.col("probes")).alias("probe")), "segment-rows")
-    mixed = rows.groupBy("key").agg(F.min("group").alias("_low"), F.max("group").alias("_high"), F.max("probe").alias("_any")).filter("_low < _high and _any")
-    left = stage(rows.join(mixed.select("key"), "key", "left_semi"), "segment-rest")
-    a, b = left.filter("probe").alias("a"), left.alias("b")
-    alike = (F.col("a.size") * 3 <= F.col("b.size") * 4) & (F.col("b.size") * 3 <= F.col("a.size") * 4)
+    rows = found.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "set_id", "size", "need", group, "probes", F.posexplode("keys").alias("at", "key")
+    ).withColumn("probe", F.col("at") < F.col("probes"))
+    mixed = rows.groupBy("key").agg(F.min("group").alias("_low"), F.max("group").alias("_high"), F.max("probe").alias("_any"))
+    return stage(rows.drop("at", "probes").join(mixed.filter("_low < _high and _any").select("key"), "key", "left_semi"), "open-segments")
+
+
+def new_leaders(rows: DataFrame, turn: int) -> DataFrame:
+    """Up to LEADERS pairs per set: with the sets that come first, in as many random orders, in most of its segments."""
+    order = [F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(i), "set_id").alias("h"), "set_id", "group")).alias(f"l{i}") for i in range(LEADERS)]
+    leaders = rows.groupBy("key").agg(*order).select("key", F.posexplode(F.array(*[f"l{i}" for i in range(LEADERS)])).alias("i", "leader"))
     return (
-        a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") != F.col("b.group")) & alike)
-        .groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).agg(F.count("*").alias("n"), F.min("a.need").alias("need"))
-        .filter("n >= need")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        rows.join(leaders, "key").filter("group <> leader.group")
+        .groupBy("set_id", "i", F.col("leader.set_id").alias("leader")).agg(F.count("*").alias("n"))
+        .groupBy("set_id", "i").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
+        .select(F.greatest("set_id", "leader").alias("a"), F.least("set_id", "leader").alias("b")).distinct()
     )
 
 
+def remaining_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different groups among sets that an open segment joins, directly or over others.
+
+    In each such cluster the sets outside its largest group are compared with
+    all its sets, in blocks of about BLOCK sets a side; pairs are counted inside
+    a task and only links leave it, at most one for each set and group.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    anchors = rows.groupBy("key").agg(F.min("set_id").alias("anchor"))
+    cluster = components(rows.join(anchors, "key").select(F.col("set_id").alias("a"), F.col("anchor").alias("b")))
+    members = stage(rows.select("set_id", "group").distinct().join(cluster.withColumnRenamed("node", "set_id"), "set_id"), "cluster-members")
+    sizes = members.groupBy("component", "group").agg(F.count("*").alias("n")).groupBy("component").agg(
+        F.max_by("group", "n").alias("largest"), F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks")
+    )
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    whole = members.join(sizes, "component").join(sets, "set_id").withColumn("block", block)
+    columns = ["component", "blocks", "set_id", "group", "shingles"]
+    asked = whole.filter("group <> largest").select(*columns, F.lit(True).alias("asks"), F.col("block").alias("row"), every)
+    asked = asked.withColumnRenamed("other", "column")
+    held = whole.select(*columns, F.lit(False).alias("asks"), F.col("block").alias("column"), every).withColumnRenamed("other", "row")
+    pairing = F.xxhash64("component", F.col("row").cast("int"), F.col("column").cast("int"))
+    dealt = asked.unionByName(held).select(
+        "set_id", "group", "shingles", "asks", pairing.alias("pairing"),
+        F.when(F.col("blocks") > 1, pairing).otherwise(F.pmod("component", F.lit(4 * parts))).alias("task"),
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("pairing")
+        ids, groups, asks, pairing = (table[c].to_numpy() for c in ("set_id", "group", "asks", "pairing"))
+        shingle_bytes, found = table["shingles"], []
+        cuts = np.append(starts_of(pairing), len(pairing))
+        for lo, hi in zip(cuts[:-1], cuts[1:]):
+            own = [np.frombuffer(shingle_bytes[i].as_buffer(), U64) for i in range(lo, hi)]
+            ask, hold = np.flatnonzero(asks[lo:hi]), np.flatnonzero(~asks[lo:hi])
+            if not len(ask) or not len(hold):
+                continue
+            size = np.array([len(own[i]) for i in hold])
+            universe, owner = np.concatenate([own[i] for i in hold]), np.repeat(np.arange(len(hold)), size)
+            order = np.argsort(universe)
+            universe, owner = universe[order], owner[order]
+            for i in ask:
+                left, right = np.searchsorted(universe, own[i], "left"), np.searchsorted(universe, own[i], "right")
+                n = right - left
+                at = np.repeat(left - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
+                common = np.bincount(owner[at], minlength=len(hold))
+                linked = hold[(100 * common >= percent * (size + len(own[i]) - common))]
+                _, first = np.unique(groups[lo + linked], return_index=True)
+                found += [(ids[lo + i], ids[lo + j]) for j in linked[first] if groups[lo + j] != groups[lo + i]]
+        return pa.table([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return dealt.groupBy("task").applyInArrow(compare, "a long, b long")
+
+
+def all_links(found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect exactly the sets that all links would connect.
+
+    Most sets are joined to leaders first; what open segments then still join
+    across groups is compared exactly.
+    """
+    stars = found.filter("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
+    links = stage(verified(stars, sets, percent), "links")
+    for turn in range(LEADER_TURNS):
+        links = links.union(stage(verified(new_leaders(open_segments(found, links), turn), sets, percent), "links"))
+    return links.union(stage(remaining_links(open_segments(found, links), sets, percent), "links"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_id and component_id of every document.
 
@@ -317,10 +390,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = max(buckets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     found = stage(lookups(shared_segments(key_blobs(docs, buckets), buckets)), "segment-lookups")
     sets = stage(sets_of(docs, found.select("set_id").union(found.select("leader")).distinct()), "candidate-sets")
-    stars = found.filter("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
-    close = stage(verified(stars, sets, percent), "star-links")
-    rest = stage(verified(remaining_pairs(found, components(close)), sets, percent), "other-links")
-    groups = components(close.union(rest)).withColumnRenamed("node", "set_id")
+    groups = components(all_links(found, sets, percent)).withColumnRenamed("node", "set_id")
     whole = rows.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     whole = whole.join(groups, "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
     lowest = whole.groupBy("group").agg(F.min("first_id").alias("component_id"))
