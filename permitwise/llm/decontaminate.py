@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from permitwise.llm.bitmap import hash_bitmap, in_bitmap
 from permitwise.llm.words import ASCII_LOWER, mix, powers, split_words, text_chunks
 from permitwise.sources.tables import read_table
 
@@ -87,8 +88,7 @@ def template_windows(column: pa.Array, wanted: np.ndarray | None = None) -> Iter
         text = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(hashes)]
         good = (first[text + 1] - np.arange(len(hashes)) >= WINDOW) & (plain[WINDOW:] - plain[:-WINDOW] >= LEAST_PLAIN)
         if wanted is not None:
-            bit = hashes >> np.uint64(64 - FILTER_BITS)
-            good &= (wanted[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+            good &= in_bitmap(hashes, wanted)
         for at in np.flatnonzero(good):
             slots = values[at : at + WINDOW][kind[at : at + WINDOW] > 0]
             yield row + int(text[at]), int(at - first[text[at]]), int(hashes[at].view(np.int64)), slots.view(np.int64).tolist()
@@ -110,16 +110,6 @@ def windows_of(texts: DataFrame, key: str, wanted: np.ndarray | None = None) ->
     return texts.select(key, F.col("text").cast("string")).mapInArrow(scan, f"`{key}` {kind}, at long, window long, values array<long>")
 
 
-def window_bitmap(windows: DataFrame) -> np.ndarray:
-    """Which leading FILTER_BITS of a window hash occur; at most 2**(FILTER_BITS - 6) rows reach the driver."""
-    bit = F.shiftrightunsigned("window", 64 - FILTER_BITS)
-    cells = windows.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(window, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    for r in cells.collect():
-        out[r["cell"]] = r["bits"]
-    return out.view(np.uint64)
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5) -> DataFrame:
     """doc_id, item_id and coverage of every document that holds at least ``min_coverage`` of an item's windows.
 
@@ -127,7 +117,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5)
     """
     items = windows_of(benchmark, "item_id").withColumnRenamed("at", "item_at").withColumnRenamed("values", "item_values")
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
-    found = windows_of(docs, "doc_id", window_bitmap(items)).join(items, "window")
+    found = windows_of(docs, "doc_id", hash_bitmap(items, "window", FILTER_BITS)).join(items, "window")
     pairs = F.arrays_zip("item_values", "values")
     along = (
         found.withColumn("shift", F.col("at") - F.col("item_at"))

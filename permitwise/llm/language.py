@@ -4,8 +4,9 @@ Each language is a zstandard raw-content dictionary of sample text. A document
 is compressed with every dictionary and belongs to the language that makes it
 smallest. Text is lower-cased and cut to letters and spaces first, then read in
 pieces so that the dictionary stays in reach over a whole long text. When the
-two best sizes lie closer than ``min_margin`` the document is read again word by
-word; if the margin stays as narrow, it is rejected.
+two best sizes lie closer than ``min_margin`` the document is compressed again
+with a thorough search for short matches, which tells short texts apart; if the
+margin stays as narrow, it is rejected.
 
 Null text and text without a letter get language ``und``, score 0 and are
 rejected. Documents without a language label teach nothing. Repeated rows are
@@ -57,10 +58,14 @@ def learn_dictionaries(
     }
 
 
-def compressors(dictionaries: Mapping[str, bytes]) -> dict[str, zstandard.ZstdCompressor]:
+Models = Mapping[str, zstandard.ZstdCompressor]
+FAST = {"search_log": 3, "min_match": 4, "target_length": 8, "strategy": zstandard.STRATEGY_GREEDY}
+THOROUGH = {"search_log": 6, "min_match": 3, "target_length": 64, "strategy": zstandard.STRATEGY_BTULTRA}
+
+
+def compressors(dictionaries: Mapping[str, bytes], search: Mapping[str, int] = FAST) -> Models:
     settings = zstandard.ZstdCompressionParameters(
-        window_log=17, chain_log=16, hash_log=16, search_log=3, min_match=4, target_length=8,
-        strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_checksum=False, write_dict_id=False,
+        window_log=17, chain_log=16, hash_log=16, **search, write_content_size=False, write_checksum=False, write_dict_id=False,
     )
     return {
         lang: zstandard.ZstdCompressor(
@@ -72,7 +77,7 @@ def compressors(dictionaries: Mapping[str, bytes]) -> dict[str, zstandard.ZstdCo
     }
 
 
-def classify(text: str | None, models: Mapping[str, zstandard.ZstdCompressor], min_margin: float) -> tuple[str, float, bool]:
+def classify(text: str | None, models: Models, thorough: Models, min_margin: float) -> tuple[str, float, bool]:
     """(language, score from 0 to 1, rejected) of one text."""
     if not text or not models or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, True
@@ -80,13 +85,13 @@ def classify(text: str | None, models: Mapping[str, zstandard.ZstdCompressor], m
     pieces = [raw[i : i + PIECE_BYTES] for i in range(0, len(raw), PIECE_BYTES)]
     sizes = ranked(pieces, models)
     if margin(sizes) < min_margin:
-        sizes = ranked([b" %b " % w for w in raw.split()], models)
+        sizes = ranked(pieces, thorough)
     best = sizes[0][0]
     score = 1 / sum(math.exp(max(-50.0, (best - size) / 2)) for size, _ in sizes)
     return sizes[0][1], score, margin(sizes) < min_margin
 
 
-def ranked(pieces: list[bytes], models: Mapping[str, zstandard.ZstdCompressor]) -> list[tuple[int, str]]:
+def ranked(pieces: list[bytes], models: Models) -> list[tuple[int, str]]:
     return sorted((sum(len(m.compress(p)) for p in pieces), lang) for lang, m in models.items())
 
 
@@ -101,9 +106,9 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     kept = docs.drop(*added)
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        models = compressors(dictionaries)
+        models, thorough = compressors(dictionaries), compressors(dictionaries, THOROUGH)
         for batch in batches:
-            found = [classify(t, models, min_margin) for t in batch["text"]]
+            found = [classify(t, models, thorough, min_margin) for t in batch["text"]]
             yield batch.assign(**{c: [x[i] for x in found] for i, c in enumerate(added)})
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)

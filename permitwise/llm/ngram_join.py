@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from permitwise.llm.bitmap import hash_bitmap, in_bitmap
 from permitwise.llm.components import components
 from permitwise.llm.stages import stage
 from permitwise.llm.words import mix, shingles, words
@@ -36,7 +37,6 @@ from permitwise.sources.tables import read_table
 
 SHINGLES_PER_BUCKET = 2_000_000
 SHINGLES_PER_BLOB = 2_000_000
-FILTER_BITS = 27
 LEADERS = 4
 LEADER_TURNS = 1
 BLOCK = 512
@@ -253,18 +253,12 @@ def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     A bitmap of fixed size tells the scan which sets to emit, so other texts are not moved.
     """
-    bit = F.shiftrightunsigned("set_id", 64 - FILTER_BITS)
-    cells = wanted.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(set_id, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    filled = cells.toPandas()
-    bitmap[filled["cell"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap.view(U64))
+    shared = docs.sparkSession.sparkContext.broadcast(hash_bitmap(wanted, "set_id"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, hashes, first, ids in shingle_sets(batch.column(0)):
-                at = ids >> U64(64 - FILTER_BITS)
-                on = np.flatnonzero(shared.value[(at >> U64(6)).astype(np.int64)] >> (at & U64(63)) & U64(1))
+                on = np.flatnonzero(in_bitmap(ids, shared.value))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[on].view(np.int64)), pa.array([hashes[first[i] : first[i + 1]].tobytes() for i in on], pa.binary())], ["set_id", "shingles"]
                 )
