@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hash_bitmap(hashes: DataFrame, column: str, bits: int = 27) -> np.ndarray:
+def hash_bitmap(hashes: DataFrame, column: str, bits: int = 24) -> np.ndarray:
     """Which leading ``bits`` of a long column occur; 2**(bits - 6) rows at most reach the driver."""
     bit = F.shiftrightunsigned(column, 64 - bits)
     one = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(`{column}`, {64 - bits}) & 63 as int))")

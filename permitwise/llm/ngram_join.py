@@ -39,7 +39,7 @@ SHINGLES_PER_BUCKET = 2_000_000
 SHINGLES_PER_BLOB = 2_000_000
 LEADERS = 4
 LEADER_TURNS = 1
-BLOCK = 512
+BLOCK = 4096
 U64 = np.uint64
 
 
