@@ -17,6 +17,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -34,7 +35,7 @@ from permitwise.session import stage_dir
 from permitwise.sources.tables import read_table
 
 TOKENS_PER_FILE = 4_000_000
-CACHED_PIECES = 300_000
+CACHED_PIECES = 800_000
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 SPACES = re.compile(r" \s|\s ")
 COUNTED_BYTES = 64
@@ -160,6 +161,12 @@ class Encoder:
         return [np.frombuffer(b"".join(map(self.seen.__getitem__, p)) + self.end, np.uint32) for p in pieces]
 
 
+@cache
+def shared_encoder(tokenizer: str, end_id: int) -> Encoder:
+    """One encoder per Python worker, so that later tasks find the pieces of earlier ones."""
+    return Encoder(tokenizer, end_id)
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, out: str, end_id: int = 2) -> DataFrame:
     """Write all documents' ids below ``out``; the result lists the files in order with their numbers of ids."""
     with open(tokenizer_file, encoding="utf-8") as source:
@@ -177,7 +184,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, out: str, end_id: in
         return pa.RecordBatch.from_pydict({"part": [part], "number": [number], "file": [path], "tokens": [len(every)]})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ids, keys, held, number = Encoder(tokenizer, end_id), [], [], 0, 0
+        encoder, ids, keys, held, number = shared_encoder(tokenizer, end_id), [], [], 0, 0
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows = batch.slice(at, 256)
