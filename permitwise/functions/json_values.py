@@ -123,6 +123,10 @@ def parse_object_udf(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["reason", "n_keys", "fields"]).astype({"n_keys": "Int32"})
 
 
+# Keeps filters on the parsed columns above the parse, which would else run again for them.
+parse_object_udf = parse_object_udf.asNondeterministic()
+
+
 @F.pandas_udf(OBJECT_RESULT)
 def parse_reply_object_udf(texts: pd.Series) -> pd.DataFrame:
     rows = [read_object(t, brace_fallback=True, blank_is_empty=False) for t in texts]

@@ -125,7 +125,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         "n_raw",
         "n_negative",
         "n_never_issued",
-        (F.col("n_never_issued") / F.col("n_raw")).alias("never_issued_share"),
+        F.try_divide("n_never_issued", "n_raw").alias("never_issued_share"),
         "n_clean",
     )
 

@@ -1,14 +1,10 @@
-"""Exact interpolated quantiles without holding every distinct value in one place.
+"""Exact quantiles of a large numeric column.
 
-Spark's exact ``percentile`` keeps a map of every distinct value in the final
-aggregate, which does not fit for high-cardinality values (money amounts,
-model errors) at scale. Here an approximate sketch first brackets each needed
-rank in a value band that is guaranteed to contain it; one counting pass then
-gives the number of values below the band, and only the band's distinct
-values (a small fraction of the rows) are ranked exactly. If a band is still
-too wide, the sketch is repeated inside it.
-
-The result is the same as linear interpolation between order statistics.
+A sketch brackets each wanted rank on its own. Rows below each bracket are
+counted, and only the distinct values inside it are ranked, so a task ranks a
+few hundred-thousandths of the rows however far apart the ranks lie. A bracket
+that misses its rank is widened and tried again. The result is the same as
+linear interpolation between order statistics.
 """
 
 from __future__ import annotations
@@ -20,51 +16,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 100_000
-MAX_BAND_ROWS = 2_000_000
 
 
-def _kth_values(values: DataFrame, ranks: list[int], n: int, accuracy: int, max_band: int) -> dict[int, float]:
+def brackets(values: DataFrame, ranks: list[int], n: int, accuracy: int, margin: float) -> list[tuple[int, float, float, int, int]]:
+    """(rank, low, high, rows below low, rows inside) for every 0-based rank of column ``v``."""
+    at = [q for k in ranks for q in (max(0.0, k / n - margin), min(1.0, (k + 1) / n + margin))]
+    bounds = values.agg(F.percentile_approx("v", at, accuracy).alias("q")).first().q
+    sides = list(zip(ranks, bounds[::2], bounds[1::2]))
+    counts = values.agg(*[c for _, lo, hi in sides for c in (F.count_if(F.col("v") < lo), F.count_if(F.col("v").between(lo, hi)))]).first()
+    return [(*side, counts[2 * i], counts[2 * i + 1]) for i, side in enumerate(sides)]
+
+
+def values_at(values: DataFrame, ranks: list[int], n: int, accuracy: int) -> dict[int, float]:
     """Exact values at the given 0-based ranks of column ``v`` (no nulls)."""
     out: dict[int, float] = {}
-    offset, size = 0, n
-    pending = sorted(set(ranks))
-    band = values
-    while pending:
-        if size <= max_band:
-            per_value = band.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-            # The band holds at most `max_band` rows, so one ordered window over its distinct values is bounded.
-            upto = F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)) + F.lit(offset)
-            wanted = F.array(*[F.lit(k) for k in pending])
-            rows = (
-                per_value.select("v", "c", upto.alias("upto"))
-                .select("v", F.filter(wanted, lambda k: (k >= F.col("upto") - F.col("c")) & (k < F.col("upto"))).alias("ks"))
-                .filter(F.size("ks") > 0)
-                .collect()
-            )
-            for r in rows:
-                for k in r.ks:
-                    out[int(k)] = float(r.v)
-            break
-        eps = 1.0 / accuracy
-        local = [(k - offset) / size for k in pending]
-        lo_q = max(0.0, min(local) - 2 * eps)
-        hi_q = min(1.0, max(local) + 2 * eps)
-        lo, hi = band.agg(F.percentile_approx("v", [lo_q, hi_q], accuracy).alias("q")).first().q
-        counts = band.agg(
-            F.count_if(F.col("v") < F.lit(lo)).alias("below"),
-            F.count_if((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))).alias("inside"),
-        ).first()
-        below, inside = int(counts.below), int(counts.inside)
-        if not (offset + below <= min(pending) and max(pending) < offset + below + inside) or inside >= size:
-            # The sketch did not bracket the ranks (or could not narrow): rank this band exactly.
-            max_band = max(max_band, size)
+    margin = 2 / accuracy
+    while pending := [k for k in ranks if k not in out]:
+        found = [b for b in brackets(values, pending, n, accuracy, margin) if b[3] <= b[0] < b[3] + b[4]]
+        margin *= 8
+        if not found:
             continue
-        band = band.filter((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        offset, size = offset + below, inside
+        wanted = F.array(*[F.struct(F.lit(k).cast("long").alias("k"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"), F.lit(below).cast("long").alias("below")) for k, lo, hi, below, _ in found])
+        inside = values.select("v", F.explode(F.filter(wanted, lambda b: F.col("v").between(b["lo"], b["hi"]))).alias("b"))
+        upto = F.sum("c").over(Window.partitionBy("k").orderBy("v")) + F.col("below")
+        ranked = inside.groupBy("b.k", "b.below", "v").agg(F.count("*").alias("c")).withColumn("upto", upto)
+        out |= {r.k: float(r.v) for r in ranked.filter("k >= upto - c and k < upto").collect()}
     return out
 
 
-def exact_quantiles(df: DataFrame, col: str | Column, qs: list[float], accuracy: int = SKETCH_ACCURACY, max_band: int = MAX_BAND_ROWS) -> list[float | None]:
+def exact_quantiles(df: DataFrame, col: str | Column, qs: list[float], accuracy: int = SKETCH_ACCURACY) -> list[float | None]:
     """Exact linearly interpolated quantiles of a numeric column (nulls and NaN ignored)."""
     c = F.col(col) if isinstance(col, str) else col
     # The passes below all read this one column; keep it instead of recomputing its lineage.
@@ -75,7 +55,7 @@ def exact_quantiles(df: DataFrame, col: str | Column, qs: list[float], accuracy:
             return [None for _ in qs]
         pos = [(n - 1) * q for q in qs]
         ranks = sorted({int(math.floor(p)) for p in pos} | {int(math.ceil(p)) for p in pos})
-        kth = _kth_values(values, ranks, n, accuracy, max_band)
+        kth = values_at(values, ranks, n, accuracy)
     finally:
         values.unpersist()
     out = []

@@ -1,8 +1,8 @@
 """Session settings and the shared working folder for written stages.
 
 Jobs that must cut lineage or persist a stage write below the folder the
-cluster names in ``spark.checkpoint.dir``. Only when a session has none
-(a local run or a test) is a fresh folder made and set.
+cluster names in ``spark.checkpoint.dir``. Only when a local session has
+none is a fresh folder made and set; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -34,11 +34,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; a fresh local one if none is set."""
+    """The shared checkpoint folder of the session; a local session without one gets a fresh folder.
+
+    On a cluster a missing setting is an error, since executors don't share local disks.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="permitwise-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
