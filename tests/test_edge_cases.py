@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from permitwise.functions.text import parse_mdy_date, parse_numeric
 from permitwise.operators.cleaning import cleaning_audit
+from permitwise.plans.review import review_requests
 from permitwise.sources.applications import ingest, valid_applications
 
 
@@ -25,3 +26,9 @@ def test_valid_bodies_are_parsed_once(spark):
     apps = spark.createDataFrame([(1, "{}")], "permit_id long, body string").withColumn("submitted_ts", F.current_timestamp())
     plan = valid_applications(ingest(apps))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_reviewer_requests_have_five_columns(spark, base):
+    found = review_requests(spark, base)
+    assert found.columns == ["permit_id", "rule_ids", "attachment_positions", "total_pages", "prompt"]
+    assert all(len(r["attachment_positions"]) > 0 and 0 < r["total_pages"] <= 10 for r in found.collect())
