@@ -62,7 +62,7 @@ def templates(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
             continue
         opens = np.zeros(len(w.hashes), bool)
         opens[w.first[:-1][w.counts > 0]] = True
-        count = lambda marked, a, b: np.concatenate(([0], np.cumsum(marked)))[[b, a]]
+        count = lambda marked, a, b: np.concatenate(([0], np.cumsum(marked)))[[b, a]]
         upto, since = count(DIGIT[raw], w.starts, w.ends)
         number = upto > since
         upto, since = count(SENTENCE_END[raw], np.concatenate(([0], w.ends[:-1])), w.starts)
@@ -124,7 +124,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5)
         .groupBy("doc_id", "item_id", "shift")
         .agg(F.countDistinct("item_at").alias("n"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
     )
-    different = lambda side: F.size(F.array_distinct(F.col(f"pairs.{side}")))
+    different = lambda side: F.size(F.array_distinct(F.col(f"pairs.{side}")))
     consistent = (different("item_values") == F.size("pairs")) & (different("values") == F.size("pairs"))
     return (
         along.filter(consistent)

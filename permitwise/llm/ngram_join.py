@@ -141,7 +141,7 @@ def key_blobs(docs: DataFrame, buckets: int) -> DataFrame:
         length = np.diff(np.append(run, len(ids))).astype(np.uint32)
         rows = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
         key_cuts, run_cuts = np.append(rows, len(ids)), np.append(np.searchsorted(run, rows), len(run))
-        cut = lambda values, cuts: pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+        cut = lambda values, cuts: pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
         return pa.RecordBatch.from_arrays(
             [pa.array(bucket[rows]), cut(ids[run], run_cuts), cut(sizes[run], run_cuts), cut(length, run_cuts), cut(keys, key_cuts)],
             ["bucket", "ids", "sizes", "runs", "keys"],
@@ -239,7 +239,7 @@ def lookups(shared: DataFrame) -> DataFrame:
             leader = others[times.argmax()] if len(others) else ids[a]
             rows.append((ids[a], n[i], keys[a:b].view(np.int64), length[i] - skipped[i], least[i] - skipped[i] if counted[i] else 1, leader))
         columns = list(zip(*rows)) or [[]] * 6
-        signed = lambda x: pa.array(np.array(x, U64).view(np.int64))
+        signed = lambda x: pa.array(np.array(x, U64).view(np.int64))
         return pa.table(
             [signed(columns[0]), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.list_(pa.int64())), pa.array(columns[3], pa.int32()), pa.array(columns[4], pa.int32()), signed(columns[5])],
             ["set_id", "size", "keys", "probes", "need", "leader"],
@@ -269,7 +269,7 @@ def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets whose intersection holds at least ``percent`` of their union."""
-    side = lambda c: sets.select(F.col("set_id").alias(c), F.col("shingles").alias(f"{c}_shingles"))
+    side = lambda c: sets.select(F.col("set_id").alias(c), F.col("shingles").alias(f"{c}_shingles"))
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -125,8 +125,8 @@ def top_k(rows: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     def paired(queries: DataFrame) -> DataFrame:
         """Each block of queries beside each block of vectors."""
-        own = lambda n: F.pmod(F.xxhash64("rep"), F.lit(n)).cast("int")
-        every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        own = lambda n: F.pmod(F.xxhash64("rep"), F.lit(n)).cast("int")
+        every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
         left = queries.withColumns({"asks": F.lit(True), "a": own(asking)}).withColumn("b", every(held))
         right = vectors.drop("key").withColumns({"asks": F.lit(False), "b": own(held)}).withColumn("a", every(asking))
         return left.unionByName(right.withColumn("floor", F.lit(0).cast("long")) if "floor" in queries.columns else right).groupBy("a", "b")

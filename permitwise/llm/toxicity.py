@@ -66,7 +66,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def new_model(seed: int = 3) -> Model:
     draw = np.random.default_rng(seed)
-    some = lambda *shape: (draw.normal(size=shape) / np.sqrt(shape[0] if len(shape) > 1 else 4)).astype(np.float32)
+    some = lambda *shape: (draw.normal(size=shape) / np.sqrt(shape[0] if len(shape) > 1 else 4)).astype(np.float32)
     model = {"words": some(ROWS, WIDTH) * 25, "grams": some(ROWS, WIDTH) * 250, "attend": some(2 * STATES), "out": some(2 * STATES), "bias": np.zeros(1, np.float32)}
     for way in "fb":
         model |= {f"in_{way}": some(WIDTH, 3 * STATES), f"own_{way}": some(STATES, 3 * STATES), f"b_{way}": np.zeros(3 * STATES, np.float32)}

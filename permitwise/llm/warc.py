@@ -111,7 +111,7 @@ def write_archives(pages: DataFrame, out: str, date: str = "2025-01-01T00:00:00Z
             return pd.DataFrame({"file": [path], "records": [len(held)], "bytes": [size]})
 
         for batch in batches:
-            whole = lambda c: [None if pd.isna(x) else int(x) for x in batch[c]]
+            whole = lambda c: [None if pd.isna(x) else int(x) for x in batch[c]]
             for page_id, url, html, original in zip(whole("page_id"), batch["url"], batch["html"], whole("original")):
                 held.append(record(page_id, url or f"urn:page:{page_id}", html.encode("utf-8"), original, date))
                 size += len(held[-1])
