@@ -13,7 +13,6 @@ an empty table gives no files and an empty result.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -35,9 +34,8 @@ from permitwise.session import stage_dir
 from permitwise.sources.tables import read_table
 
 TOKENS_PER_FILE = 4_000_000
-CACHED_PIECES = 800_000
-LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-SPACES = re.compile(r" \s|\s ")
+CACHED_WORDS = 800_000
+SPACE_BYTE = "\u0120"  # how byte-level vocabularies write a space
 COUNTED_BYTES = 64
 
 
@@ -138,32 +136,53 @@ class WaveletMatrix:
 
 
 class Encoder:
-    """Encodes texts with a byte-level tokenizer, keeping the ids of pieces seen before.
+    """Encodes texts with a byte-level tokenizer, keeping the ids of words seen before.
 
     The tokenizer never joins text over a single space between two other
-    characters, so texts are cut there and each distinct piece is encoded once.
+    characters, so texts are cut there and each distinct word is encoded once.
+    New words are encoded together: each begins at an id that holds its space.
+    Texts where a space touches other white space are encoded as a whole.
     """
 
     def __init__(self, tokenizer: str, end_id: int):
         self.tokenizer, self.end = Tokenizer.from_str(tokenizer), np.uint32(end_id).tobytes()
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[at for token, at in vocabulary.items() if token.startswith(SPACE_BYTE)]] = True
         self.seen: dict[str, bytes] = {}
 
+    def ids_of(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, np.uint32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: list[str]) -> None:
+        """Keep the ids of words that follow a space."""
+        (ids,) = self.ids_of([" " + " ".join(words)])
+        starts = 4 * np.flatnonzero(self.opens[ids])
+        data = ids.tobytes()
+        self.seen.update(zip(words, map(data.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), len(data)])), strict=True))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = []
-        for text in texts:
-            first, *rest = LONE_SPACE.split(text) if SPACES.search(text) else text.split(" ")
-            pieces.append([first, *map(" ".__add__, rest)])
-        if len(self.seen) > CACHED_PIECES:
+        if len(self.seen) > CACHED_WORDS:
             self.seen = {}
-        new = list(set(chain.from_iterable(pieces)) - self.seen.keys())
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.seen[piece] = np.array(found.ids, np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self.seen.__getitem__, p)) + self.end, np.uint32) for p in pieces]
+        split = [text.split(" ") for text in texts]
+        heads = [words.pop(0) for words in split]
+        new = set(chain.from_iterable(split)).difference(self.seen)
+        odd = {word for word in new if not word or word[0].isspace() or word[-1].isspace()}
+        if new := list(new - odd):
+            self.learn(new)
+        for i, words in enumerate(split):
+            if words and (heads[i][-1:].isspace() or odd and not odd.isdisjoint(words)):
+                heads[i], split[i] = texts[i], []
+        return [
+            np.frombuffer(b"".join((head.tobytes(), *map(self.seen.__getitem__, words), self.end)), np.uint32)
+            for head, words in zip(self.ids_of(heads), split)
+        ]
 
 
 @cache
 def shared_encoder(tokenizer: str, end_id: int) -> Encoder:
-    """One encoder per Python worker, so that later tasks find the pieces of earlier ones."""
+    """One encoder per Python worker, so that later tasks find the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     return Encoder(tokenizer, end_id)
 
 

@@ -146,6 +146,18 @@ def test_token_files_round_trip(spark, docs, rows, tmp_path):
         start += len(ids)
 
 
+def test_words_encoded_apart_give_the_ids_of_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as source:
+        encoder = tokens.Encoder(source.read(), 2)
+    draw = random.Random(3)
+    parts = [" ", " ", "a", "B1", "\n", "\t", "é", "'s", "\u0120", ".", "\u00a0", "\u3000", "<|endoftext|>", "7"]
+    texts = ["", " ", "a ", " a", *("".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(3000))]
+    whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    for start in range(0, len(texts), 256):
+        for found, expected in zip(encoder.encode(texts[start : start + 256]), whole[start:]):
+            assert found.tolist() == [*expected.ids, 2]
+
+
 def test_wavelet_matrix_answers_from_planes():
     ids = np.random.default_rng(0).integers(0, 300, 3000)
     packed = tokens.WaveletMatrix.from_bytes(tokens.WaveletMatrix.build(ids).to_bytes())
