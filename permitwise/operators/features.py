@@ -105,8 +105,10 @@ def assert_no_leakage(feature_cols: list[str], banned: list[str] = POST_FILING_C
         raise LeakageError(f"post-filing columns in model inputs: {bad}")
 
 
-def feature_table(clean: DataFrame, vocab: DataFrame, medians: DataFrame, feature_order: list[str] = FEATURE_ORDER) -> DataFrame:
-    """Encode clean permits: codes, median-filled value, 0/1 flags, plus targets and ids."""
+def feature_table(
+    clean: DataFrame, vocab: DataFrame, medians: DataFrame, feature_order: list[str] = FEATURE_ORDER, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Encode clean permits: codes, median-filled value, 0/1 flags, plus targets, ids and the ``carry`` columns."""
     assert_no_leakage(feature_order)
     present = set(clean.columns)
     med_cols = [c for c in NUMERIC_FEATURES if c in present]
@@ -131,6 +133,7 @@ def feature_table(clean: DataFrame, vocab: DataFrame, medians: DataFrame, featur
         "createddate",
         *cols,
         *TARGET_COLS,
+        *carry,
     )
 
 

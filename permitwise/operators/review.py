@@ -41,7 +41,9 @@ FALLBACK_NOTES = {
     "no_pages": "No readable plan pages were available for review.",
     "call_failed": "The document reviewer did not return a usable reply.",
     "unparseable": "The reviewer's reply could not be read.",
+    "quota_spent": "The day's review quota was spent, so the plan files were not read.",
 }
+TRUNCATION_NOTE = f"Only the first {PAGE_BUDGET} pages were reviewed."
 
 
 def file_kinds(plan_files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from permitwise.operators import history as H
 from permitwise.plans.permits import clean_permit_table
@@ -81,3 +82,26 @@ def contractor_year_profile(spark: SparkSession, base: str) -> DataFrame:
 def top_contractors_by_volume(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ten busiest contractors of each filing year."""
     return H.top_by_volume(H.year_profile(keyed_permits(spark, base)), n)
+
+
+def contractor_directory(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Each contractor's track record and score for a permit filed on the latest filing date.
+
+    Only outcomes issued before that date count; the score keeps the scale of
+    ``contractor_scores``. The name is the one on the contractor's latest named permit.
+    """
+    columns = ["permit_id", "contractor_key", "name", "createddate", "issuedate", "wait_days", "filed_year"]
+    keyed = write_stage(keyed_permits(spark, base).select(columns), stage_dir(spark, "keyed_permits"))
+    today = F.lit(keyed.agg(F.max("createddate")).first()[0]).cast("date")
+    known = (F.col("issuedate") < today) & F.col("wait_days").isNotNull()
+    record = keyed.filter("contractor_key is not null").groupBy("contractor_key").agg(
+        F.max_by("name", F.when(F.col("name").isNotNull(), F.struct("createddate", "permit_id"))).alias("name"),
+        F.count_if(known).alias("volume"),
+        F.avg(F.when(known, F.col("wait_days"))).alias("avg_wait"),
+        F.max(F.when(known, F.col("issuedate"))).alias("last_issue"),
+    )
+    years = H.clip_keep_null(F.datediff(today, "last_issue") / F.lit(365.25), 0.0, H.MAX_YEARS_SINCE)
+    rows = record.select("contractor_key", "volume", "avg_wait", years.alias("years_since"), today.alias("createddate"), F.lit(None).cast("long").alias("permit_id"))
+    scored = H.contractor_scores(rows, H.quantile_scale(H.history_asof(keyed))).drop("permit_id")
+    table = scored.join(record.select("contractor_key", "name"), "contractor_key")
+    return write_stage(table.select("contractor_key", "name", "volume", "avg_wait", "years_since", "contractor_score"), out or stage_dir(spark, "contractor_directory"))

@@ -13,9 +13,11 @@ from permitwise.operators import evaluation as E
 from permitwise.operators import features as FE
 from permitwise.operators import forecast as FC
 from permitwise.operators import training as TR
+from permitwise.operators.cleaning import type_permits
 from permitwise.plans import applications as A
 from permitwise.plans.features import FEATURE_INPUTS, EncoderState, fit_encoders
-from permitwise.plans.permits import clean_permit_table
+from permitwise.plans.fixed_model import model_card_frame
+from permitwise.plans.permits import clean_permit_table, permit_exports
 from permitwise.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, UNKNOWN, WORK_FLAGS
 from permitwise.session import checkpoint_root, stage_dir
 from permitwise.sources.sinks import write_strict_json
@@ -105,15 +107,17 @@ def shared_bundle(spark: SparkSession, base: str) -> str:
 
     Training is deterministic (fixed seed), so a bundle saved below the
     checkpoint folder for the same input files and settings is the same model.
+    It appears there only when complete, so a part missing later is an error on loading.
     """
     key = input_fingerprint(spark, base)
     if key in _BUNDLES:
         return _BUNDLES[key]
     path = f"{checkpoint_root(spark).rstrip('/')}/delay_model-{key}"
-    try:
-        Bundle.load(spark, path)
-    except FileNotFoundError:
-        train_and_save(spark, base, path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(target):
+        made, _ = train_and_save(spark, base)
+        store.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made), target)
     _BUNDLES[key] = path
     return path
 
@@ -162,6 +166,8 @@ def train_delay_model(spark: SparkSession, base: str, out: str | None = None) ->
         "n_train", "n_val", "n_test", "n_test_review", "roc_auc", "average_precision", "mae_days", "median_ae_days", "bias_days"
     )
     write_strict_json(metrics.coalesce(1), f"{path}/metrics")
+    train_review = rows.filter((F.col("split") == "train") & (F.col("is_fast_track") == 0))
+    write_strict_json(model_card_frame(scored, train_review, bundle.importances).coalesce(1), f"{path}/model_card")
     return spark.read.schema(metrics.schema).json(f"{path}/metrics")
 
 
@@ -236,6 +242,23 @@ def forecast_permits(spark: SparkSession, base: str, bundle_path: str | None = N
     return forecast_frame(encode_with(A.valid(spark, base), bundle.state), bundle)
 
 
+def forecast_pending_permits(spark: SparkSession, base: str, bundle_path: str | None = None) -> DataFrame:
+    """Predicted wait of every permit without an issue date, and whether it has waited longer already.
+
+    Open days count up to the latest filing date of the export. Encoders and
+    models are those of the trained bundle; pending permits never change them.
+    """
+    bundle = Bundle.load(spark, bundle_path or shared_bundle(spark, base))
+    state = bundle.state
+    latest = type_permits(permit_exports(spark, base), []).agg(F.max("createddate")).first()[0]
+    pending = clean_permit_table(spark, base, keep_pending=True, keep=[*FEATURE_INPUTS, "statusdescription"]).filter("issuedate is null")
+    rows = FE.feature_table(pending, state.vocabulary, state.medians, state.feature_order, carry=("statusdescription",))
+    days, open_days = E.predicted_days(F.col("prediction")), F.datediff(F.lit(latest).cast("date"), "createddate")
+    return bundle.reg.transform(TR.assemble(rows, state.feature_order)).select(
+        "permit_id", "createddate", "statusdescription", open_days.alias("days_open"), days.alias("predicted_days"), (open_days > days).alias("overdue")
+    )
+
+
 def permutation_ablation(spark: SparkSession, base: str, column: str = "estimatedvalueofwork", seed: int = 42) -> DataFrame:
     """Shuffle one input column of the test rows, rescore with the trained classifier, report ROC-AUC.
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from permitwise.functions.text import extract_region as region_expr
 from permitwise.operators import cleaning
 from permitwise.schema import CURRENCY_COLS, DATE_COLS, FLAG_COLS, NUMERIC_COLS, WORK_FLAGS
-from permitwise.sources.tables import read_table
+from permitwise.session import stage_dir
+from permitwise.sources.sinks import write_stage
+from permitwise.sources.tables import read_permit_csv, read_table
 
 
 def permit_exports(spark: SparkSession, base: str) -> DataFrame:
@@ -24,6 +26,16 @@ def clean_permit_table(spark: SparkSession, base: str, keep_pending: bool = Fals
     return cleaning.clean_permits(permit_exports(spark, base), keep_pending=keep_pending, keep=keep)
 
 
+def clean_permits(spark: SparkSession, base: str, out: str | None = None, csv: str | None = None, keep_pending: bool = False) -> DataFrame:
+    """Write the clean permit table, partitioned by filing year, and return it.
+
+    Reads the landed export, or the CSV export at ``csv``.
+    """
+    raw = read_permit_csv(spark, csv) if csv else permit_exports(spark, base)
+    table = cleaning.clean_permits(raw, keep_pending=keep_pending)
+    return write_stage(table, out or stage_dir(spark, "clean_permits"), ["filed_year"]).select(table.columns)
+
+
 def parse_currency_columns(spark: SparkSession, base: str) -> DataFrame:
     """The three currency columns of every exported row as numbers."""
     return cleaning.type_permits(permit_exports(spark, base), CURRENCY_COLS).select("permit_id", *CURRENCY_COLS)

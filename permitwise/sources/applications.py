@@ -14,7 +14,10 @@ from permitwise.functions import json_values as J
 
 
 def ingest(apps: DataFrame, body: str = "body") -> DataFrame:
-    """Add reject_reason, is_valid, n_keys and fields (parsed map) to each application row."""
+    """Add reject_reason, is_valid, n_keys and fields (parsed map) to each application row.
+
+    Rejected rows keep their text as rejected_body.
+    """
     parsed = apps.withColumn("_p", J.parse_object_udf(F.col(body)))
     return parsed.select(
         *[c for c in apps.columns if c != body],
@@ -22,6 +25,7 @@ def ingest(apps: DataFrame, body: str = "body") -> DataFrame:
         F.col("_p.reason").isNull().alias("is_valid"),
         F.col("_p.n_keys").alias("n_keys"),
         J.parsed_fields(F.col("_p.fields")).alias("fields"),
+        F.when(F.col("_p.reason").isNotNull(), F.col(body)).alias("rejected_body"),
     )
 
 
@@ -30,4 +34,4 @@ def valid_applications(ingested: DataFrame) -> DataFrame:
 
 
 def rejected_applications(ingested: DataFrame) -> DataFrame:
-    return ingested.filter(~F.col("is_valid")).select("permit_id", "submitted_ts", "reject_reason")
+    return ingested.filter(~F.col("is_valid")).select("permit_id", "submitted_ts", "reject_reason", "rejected_body")

@@ -47,14 +47,44 @@ def test_one_class_training_is_refused(spark):
 
 
 def test_triage_keeps_both_sides(spark, base, small_models):
+    from permitwise.plans import applications as A
     from permitwise.plans import review as R
     from permitwise.plans import triage as TG
 
     rows = TG.triage_permits(spark, base).collect()
-    ok = {r.permit_id for r in R.parse_extraction_replies(spark, base).collect() if r.ok}
-    assert {r.permit_id for r in rows} == ok
-    assert all(r.overall_status in ("READY", "REVIEW", "INCOMPLETE") for r in rows)
-    assert all(r.risk_band is not None and r.commercialresidential is not None for r in rows)
+    assert sorted(r.permit_id for r in rows) == sorted(r.permit_id for r in A.ingest_applications(spark, base).filter("is_valid").collect())
+    modes = {r.permit_id: r.fallback_reason for r in R.review_fallback(spark, base).collect()}
+    refused = 0
+    for r in rows:
+        assert r.risk_band is not None
+        assert (r.overall_status is not None) == (r.permit_id in modes)
+        assert r.fallback_reason == modes.get(r.permit_id)
+        refused += r.permit_id not in modes
+    assert refused
+
+
+def test_pending_permits_are_forecast(spark, base, small_models):
+    from permitwise.plans import models as M
+    from permitwise.plans import permits as P
+
+    rows = M.forecast_pending_permits(spark, base).collect()
+    assert len(rows) == P.cleaning_audit(spark, base).first().n_never_issued
+    for r in rows:
+        assert r.predicted_days >= 0
+        assert r.overdue == (None if r.days_open is None else r.days_open > r.predicted_days)
+
+
+def test_training_writes_card_and_damage_is_an_error(spark, base, small_models, tmp_path):
+    from permitwise.plans import fixed_model as FM
+    from permitwise.plans import models as M
+
+    path = str(tmp_path / "bundle")
+    metrics = M.train_delay_model(spark, base, path).first()
+    card = FM.read_model_card(spark, f"{path}/model_card").first()
+    assert card.roc_auc == pytest.approx(metrics.roc_auc) and card.mae == pytest.approx(metrics.mae_days) and card.notes
+    (tmp_path / "bundle" / "importances").rename(tmp_path / "elsewhere")
+    with pytest.raises(FileNotFoundError, match="importances"):
+        M.evaluate_saved_model(spark, base, path)
 
 
 def test_stream_forecast_equals_batch(spark, base, small_models):
