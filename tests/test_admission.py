@@ -27,6 +27,12 @@ def test_sliding_example(spark):
     assert [got[i] for i in range(6)] == [True, True, False, True, False, True]
 
 
+def test_steady_client_needs_no_fold(spark):
+    df = _requests(spark, [(i, T0 + dt.timedelta(seconds=30 * i), "k1", None, "/predict", False) for i in range(500)])
+    assert AD.busy_stretches(AD.distinct_events(df), limit=4).isEmpty()
+    assert all(r.admitted for r in AD.sliding_admission(df, limit=4).collect())
+
+
 def test_quota_example(spark):
     base = dt.datetime(2025, 3, 1, 23, 57, tzinfo=dt.timezone.utc)
     rows = [(i, base + dt.timedelta(minutes=i), None, "h", "/check", True) for i in range(4)]
@@ -72,7 +78,7 @@ def AD_us(ts):
 def test_sliding_matches_brute_force(spark, base):
     req = read_table(spark, base, "api_requests")
     rows = req.collect()
-    for limit in (2, 240):
+    for limit in (2, 5, 240):
         expect = _brute(rows, limit)
         got = {r.event_id: (r.identity, r.admitted) for r in AD.sliding_admission(req, limit=limit).collect()}
         assert got == expect
