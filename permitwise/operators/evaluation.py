@@ -1,11 +1,10 @@
 """Held-out evaluation: exact ROC-AUC, step-wise average precision, duration errors.
 
 Both ranking metrics need, for every distinct score, the class counts of all
-lower scores. Rows first collapse to one row per distinct score; scores then
-fall into fixed value buckets, a running sum inside each bucket and a small
-table of bucket offsets give the exact prefix counts. No step puts all rows
-(or all distinct scores) into one task, and the bucket offsets are a table of
-at most ``buckets`` rows.
+lower scores. Rows first collapse to one row per distinct score; scores are then
+range-partitioned, and a running sum inside each partition and a small table of
+offsets give the exact prefix counts. No step puts all rows (or all distinct
+scores) into one task, also where most scores lie close together.
 """
 
 from __future__ import annotations
@@ -14,15 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-SCORE_BUCKETS = 1024
+from permitwise.session import checkpoint_root
 
 
-def score_prefix_counts(df: DataFrame, score: str, label: str, buckets: int = SCORE_BUCKETS) -> DataFrame:
-    """Per distinct score: pos, neg at the score and pos_below, neg_below strictly lower.
-
-    Buckets are equal-width over [min, max] of the scores, found by one
-    aggregate, so the bucket of a score is a pure function of the data.
-    """
+def score_prefix_counts(df: DataFrame, score: str, label: str) -> DataFrame:
+    """Per distinct score: pos, neg at the score and pos_below, neg_below strictly lower."""
     s = F.col(score)
     per_score = (
         df.filter(s.isNotNull() & F.col(label).isNotNull())
@@ -32,14 +27,12 @@ def score_prefix_counts(df: DataFrame, score: str, label: str, buckets: int = SC
             F.count_if(F.col(label) != 1).alias("neg"),
         )
     )
-    rng = per_score.agg(F.min("score").alias("lo"), F.max("score").alias("hi")).first()
-    lo = rng.lo if rng.lo is not None else 0.0
-    width = max((rng.hi if rng.hi is not None else lo) - lo, 1e-300)
-    bucket = F.least(F.floor((F.col("score") - F.lit(lo)) / F.lit(width) * F.lit(buckets)).cast("int"), F.lit(buckets - 1))
-    with_bucket = per_score.withColumn("bucket", bucket)
+    checkpoint_root(df.sparkSession)
+    # Written once, because the rows of a range partition may change when it is computed again.
+    with_bucket = per_score.repartitionByRange("score").withColumn("bucket", F.spark_partition_id()).checkpoint()
     totals = with_bucket.groupBy("bucket").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # At most `buckets` rows: a single ordered window here is bounded by design.
+    # One row per partition, so this single ordered window stays small.
     offsets = totals.select(
         "bucket",
         F.coalesce(F.sum("bpos").over(before), F.lit(0)).alias("opos"),
