@@ -20,6 +20,7 @@ from pyspark.sql import Window
 
 from permitwise.functions.contractor import contractor_columns
 from permitwise.operators.features import is_training
+from permitwise.operators.quantiles import exact_quantiles
 from permitwise.schema import TRAIN_MAX_YEAR
 
 # Score weights: scaled average wait, volume and recency.
@@ -114,8 +115,6 @@ def quantile_scale(history: DataFrame, lo: float = 0.05, hi: float = 0.95, train
         return _approx_quantile_scale(base, lo, hi, train_max_year, approx_accuracy)
     from pyspark import StorageLevel
 
-    from permitwise.operators.quantiles import exact_quantiles
-
     vals = base.select("avg_wait", is_training(train_max_year=train_max_year).alias("train")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit = vals.filter("train") if vals.filter("train").limit(1).count() > 0 else vals
@@ -182,11 +181,7 @@ def contractor_scores(history: DataFrame, scale: DataFrame) -> DataFrame:
 
 
 def score_profile(scores: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles and max of contractor_score.
-
-    Scores repeat heavily (one value per contractor and filing day), so the
-    exact quartiles run over (value, count) pairs.
-    """
+    """Count, mean, sample deviation, min, exact quartiles and max of contractor_score."""
     s = F.col("contractor_score")
     moments = scores.agg(
         F.count(s).alias("n"),
@@ -195,16 +190,15 @@ def score_profile(scores: DataFrame) -> DataFrame:
         F.min(s).alias("min"),
         F.max(s).alias("max"),
     )
-    counts = scores.filter(s.isNotNull()).groupBy(s.alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    quart = counts.agg(F.percentile(F.col("v"), [0.25, 0.5, 0.75], F.col("c")).alias("q"))
-    return moments.crossJoin(F.broadcast(quart)).select(
+    quartiles = [F.lit(q).cast("double") for q in exact_quantiles(scores, s, [0.25, 0.5, 0.75])]
+    return moments.select(
         "n",
         "mean",
         "stddev",
         "min",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
+        quartiles[0].alias("q1"),
+        quartiles[1].alias("median"),
+        quartiles[2].alias("q3"),
         "max",
     )
 
