@@ -112,3 +112,23 @@ def test_directory_scores_match_a_permit_filed_last(spark, base):
         if s.contractor_key:
             r = rows[s.contractor_key]
             assert r.volume == s.volume and r.contractor_score == pytest.approx(s.contractor_score) and r.avg_wait == pytest.approx(s.avg_wait)
+
+
+def test_verdicts_and_counts_follow_the_findings(spark, base):
+    required = {r.rule_id for r in read_table(spark, base, "rule_catalog").collect() if r.required}
+    found = defaultdict(list)
+    for r in A.metadata_findings(spark, base).collect():
+        found[r.permit_id].append(r)
+    counts = Counter()
+    for r in A.overall_verdict(spark, base).collect():
+        rows = found[r.permit_id]
+        blocked = any(f.status == "FAIL" and f.rule_id in required for f in rows)
+        expected = "INCOMPLETE" if blocked else "REVIEW" if any(f.status in ("FAIL", "FLAG") for f in rows) else "READY"
+        assert r.overall_status == expected
+        counts[expected] += 1
+        counts.update((expected, f.status) for f in rows)
+    totals = Counter()
+    for r in A.finding_counts(spark, base).collect():
+        totals[r.overall_status] += r.n_permits
+        totals.update({(r.overall_status, "PASS"): r.n_pass, (r.overall_status, "FLAG"): r.n_flag, (r.overall_status, "FAIL"): r.n_fail})
+    assert +totals == counts
