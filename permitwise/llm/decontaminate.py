@@ -5,6 +5,7 @@ sentence) and units after a number become typed placeholders. Windows of
 template words are hashed and joined between benchmark and documents. A match
 counts only where the placeholders agree: along one alignment each value of the
 benchmark must stand for one value of the document and the other way round.
+Windows that contradict the most frequent values are left out, the others count.
 
 A bitmap of the benchmark's window hashes, of fixed size, lets the scan of the
 documents send only likely windows to the join. Items shorter than one window,
@@ -15,6 +16,7 @@ ignored; an empty table on either side gives an empty result.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -110,6 +112,41 @@ def windows_of(texts: DataFrame, key: str, wanted: np.ndarray | None = None) ->
     return texts.select(key, F.col("text").cast("string")).mapInArrow(scan, f"`{key}` {kind}, at long, window long, values array<long>")
 
 
+def agreement(windows: list[dict]) -> Iterator[tuple[int, bool, list[tuple[int, int]]]]:
+    """(item position, whether its values agree, changed values) of the windows of one alignment.
+
+    A value stands for one value of the other side: that of the pair which most
+    windows hold, or on a tie the unchanged one.
+    """
+    held: dict[int, list[set[tuple[int, int]]]] = {}
+    for w in windows:
+        held.setdefault(w["item_at"], []).append(set(zip(w["item_values"], w["values"])))
+    seen = Counter(pair for sets in held.values() for pair in set().union(*sets))
+    there, back = {}, {}
+    for a, b in sorted(seen, key=lambda pair: (-seen[pair], pair[0] != pair[1], pair)):
+        if a not in there and b not in back:
+            there[a], back[b] = b, a
+    for at, sets in held.items():
+        agrees = any(all(there.get(a) == b for a, b in pairs) for pairs in sets)
+        yield at, agrees, [(a, b) for a, b in set().union(*sets) if a != b]
+
+
+def judged_windows(aligned: DataFrame) -> DataFrame:
+    """One row per item position of every alignment: doc_id, item_id, shift, item_at, agrees, changed."""
+    kinds = {name: aligned.schema[name].dataType.simpleString() for name in ("doc_id", "item_id", "shift")}
+    types = {"item_at": pa.int64(), "agrees": pa.bool_(), "changed": pa.list_(pa.list_(pa.int64()))}
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(row, *judged) for row, windows in enumerate(batch.column("windows").to_pylist()) for judged in agreement(windows)]
+            rows = pa.array([f[0] for f in found], pa.int64())
+            rest = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(types.values(), 1)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name).take(rows) for name in kinds), *rest], [*kinds, *types])
+
+    keys = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
+    return aligned.mapInArrow(scan, f"{keys}, item_at long, agrees boolean, changed array<array<long>>")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5) -> DataFrame:
     """doc_id, item_id and coverage of every document that holds at least ``min_coverage`` of an item's windows.
 
@@ -118,18 +155,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5)
     items = windows_of(benchmark, "item_id").withColumnRenamed("at", "item_at").withColumnRenamed("values", "item_values")
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
     found = windows_of(docs, "doc_id", hash_bitmap(items, "window", FILTER_BITS)).join(items, "window")
-    pairs = F.arrays_zip("item_values", "values")
-    along = (
-        found.withColumn("shift", F.col("at") - F.col("item_at"))
-        .groupBy("doc_id", "item_id", "shift")
-        .agg(F.countDistinct("item_at").alias("n"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-    )
-    different = lambda side: F.size(F.array_distinct(F.col(f"pairs.{side}")))
-    consistent = (different("item_values") == F.size("pairs")) & (different("values") == F.size("pairs"))
+    window = F.struct("item_at", "item_values", "values")
+    aligned = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set(window).alias("windows"))
     return (
-        along.filter(consistent)
+        judged_windows(aligned)
         .groupBy("doc_id", "item_id")
-        .agg(F.sum("n").alias("n"), F.sum(F.size(F.filter("pairs", lambda p: p["item_values"] != p["values"]))).alias("changed_values"))
+        .agg(F.count_if("agrees").alias("n"), F.size(F.array_distinct(F.flatten(F.collect_list("changed")))).alias("changed_values"))
         .join(sizes, "item_id")
         .withColumn("coverage", F.least(F.lit(1.0), F.col("n") / F.col("windows")))
         .filter(F.col("coverage") >= min_coverage)

@@ -126,6 +126,21 @@ def test_changed_numbers_and_names_are_still_leaks(spark):
     assert {d for d, _ in found} == {1, 2} and found[1, 7] == 0 and found[2, 7] == 3
 
 
+def leaks(spark, items, texts):
+    """{(document, item): (coverage, changed values)} by place in the lists."""
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {(r["doc_id"], r["item_id"]): (r["coverage"], r["changed_values"]) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+
+
+def test_one_conflicting_value_leaves_the_other_windows(spark):
+    item = "the farmer puts 5 apples into the old basket and then walks slowly along the river for 5 hours until the sun goes down behind the hills"
+    apart = item.replace("5 apples", "3 apples").replace("5 hours", "7 hours")
+    found = leaks(spark, [item, apart], [apart, item.replace("5 hours", "7 hours"), item])
+    assert set(found) == {(d, i) for d in range(3) for i in range(2)}
+    assert found[0, 0][1] == 2 and found[1, 0][1] == 1 and found[2, 0] == (1.0, 0) and found[2, 1][1] == 2
+
+
 def test_later_passages_are_removed_with_their_offsets(spark):
     passage = ". ".join(prose(i, 9, [f"q{j}" for j in range(50)]) for i in range(7)) + "."
     texts = {1: f"Alpha beta. {passage} End one.", 2: f"Ünlike that. {passage} End two.", 3: "Alpha beta. Not much.", 4: None, 5: ""}
