@@ -1,11 +1,12 @@
 """Finding benchmark items in a corpus, also when their numbers or names were changed.
 
-Texts are reduced to templates: numbers, names (capitalised words inside a
-sentence) and units after a number become typed placeholders. Windows of
-template words are hashed and joined between benchmark and documents. A match
-counts only where the placeholders agree: along one alignment each value of the
-benchmark must stand for one value of the document and the other way round.
-Windows that contradict the most frequent values are left out, the others count.
+Texts are reduced to templates: numbers, names (capitalised words; those that
+open a sentence are read both ways) and units after a number become typed
+placeholders. Windows of template words are hashed and joined between benchmark
+and documents. A match counts only where the placeholders agree: along one
+alignment each value of the benchmark must stand for one value of the document
+and the other way round. Windows that contradict the most frequent values are
+left out, the others count.
 
 A bitmap of the benchmark's window hashes, of fixed size, lets the scan of the
 documents send only likely windows to the join. Items shorter than one window,
@@ -30,6 +31,7 @@ from permitwise.sources.tables import read_table
 
 WINDOW = 8
 LEAST_PLAIN = 5
+LEAST_SURE = 3
 FILTER_BITS = 24
 NUMBER, UNIT, NAME = 1, 2, 3
 UNITS = (
@@ -52,9 +54,8 @@ def word_set(words: list[str]) -> np.ndarray:
 
 
 def templates(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, template word hashes, kinds, value hashes, first word of each text) of runs of texts."""
+    """(first row, kinds, capitalised sentence openings, value hashes, first word of each text) of runs of texts."""
     units = word_set(UNITS)
-    placeholders = mix(np.arange(4, dtype=np.uint64) + np.uint64(77))
     for row, raw, offsets in text_chunks(column):
         before, after = np.concatenate(([0], raw[:-1])), np.concatenate((raw[1:], [0]))
         accented = (before == 0xC3) & (raw >= 0x80) & (raw <= 0x9E)
@@ -74,26 +75,31 @@ def templates(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
         kind = np.select([number, unit, name], [NUMBER, UNIT, NAME], 0)
         kept = np.flatnonzero(~(name & np.concatenate(([False], name[:-1])) & ~opens))
         values = np.add.reduceat(w.hashes, kept)
-        kind = kind[kept]
-        yield row, np.where(kind > 0, placeholders[kind], values), kind, values, np.searchsorted(kept, w.first)
+        yield row, kind[kept], (capital & (kind == 0))[kept], values, np.searchsorted(kept, w.first)
 
 
 def template_windows(column: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[int, int, int, list[int]]]:
-    """(row, position, hash, placeholder values) of windows with enough plain words and, if given, a bit in ``wanted``."""
+    """(row, position, hash, placeholder values) of windows with enough plain words and, if given, a bit in ``wanted``.
+
+    A capitalised word that opens a sentence may be a name or not, so windows
+    with one are given in both readings.
+    """
     up, _ = powers(WINDOW + 1)
-    for row, tokens, kind, values, first in templates(column):
-        if len(tokens) < WINDOW:
+    placeholders = mix(np.arange(4, dtype=np.uint64) + np.uint64(77))
+    held = lambda marked: (sums := np.concatenate(([0], np.cumsum(marked))))[WINDOW:] - sums[:-WINDOW]
+    for row, kind, opening, values, first in templates(column):
+        n = len(kind) - WINDOW + 1
+        if n < 1:
             continue
-        total = sum(tokens[i : len(tokens) - WINDOW + 1 + i] * up[i + 1] for i in range(WINDOW))
-        hashes = mix(total)
-        plain = np.concatenate(([0], np.cumsum(kind == 0)))
-        text = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(hashes)]
-        good = (first[text + 1] - np.arange(len(hashes)) >= WINDOW) & (plain[WINDOW:] - plain[:-WINDOW] >= LEAST_PLAIN)
-        if wanted is not None:
-            good &= in_bitmap(hashes, wanted)
-        for at in np.flatnonzero(good):
-            slots = values[at : at + WINDOW][kind[at : at + WINDOW] > 0]
-            yield row + int(text[at]), int(at - first[text[at]]), int(hashes[at].view(np.int64)), slots.view(np.int64).tolist()
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))[:n]
+        usable = (first[text + 1] - np.arange(n) >= WINDOW) & (held(kind == 0) >= LEAST_PLAIN)
+        named = np.where(opening, NAME, kind)
+        for kinds, good in ((kind, usable), (named, usable & (held(opening) > 0) & (held(named == 0) >= LEAST_SURE))):
+            tokens = np.where(kinds > 0, placeholders[kinds], values)
+            hashes = mix(sum(tokens[i : n + i] * up[i + 1] for i in range(WINDOW)))
+            for at in np.flatnonzero(good & in_bitmap(hashes, wanted) if wanted is not None else good):
+                slots = values[at : at + WINDOW][kinds[at : at + WINDOW] > 0]
+                yield row + int(text[at]), int(at - first[text[at]]), int(hashes[at].view(np.int64)), slots.view(np.int64).tolist()
 
 
 def windows_of(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:

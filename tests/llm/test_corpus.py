@@ -141,6 +141,14 @@ def test_one_conflicting_value_leaves_the_other_windows(spark):
     assert found[0, 0][1] == 2 and found[1, 0][1] == 1 and found[2, 0] == (1.0, 0) and found[2, 1][1] == 2
 
 
+def test_names_that_open_sentences_may_change(spark):
+    item = "Alice has 3 apples. Bob has 5. Alice gives 2 apples to Bob. How many apples does Bob have?"
+    renamed = item.replace("Alice", "Carol").replace("Bob", "Dan")
+    other = "Alice buys 3 pears. Bob sold 5. Alice likes 2 songs by Bob. How often did Bob sing?"
+    found = leaks(spark, [item], [f"Look at this one. {renamed} Then go on.", other, f"we know that {item}"])
+    assert found[0, 0] == (1.0, 2) and found[2, 0] == (1.0, 0) and (1, 0) not in found
+
+
 def test_later_passages_are_removed_with_their_offsets(spark):
     passage = ". ".join(prose(i, 9, [f"q{j}" for j in range(50)]) for i in range(7)) + "."
     texts = {1: f"Alpha beta. {passage} End one.", 2: f"Ünlike that. {passage} End two.", 3: "Alpha beta. Not much.", 4: None, 5: ""}
