@@ -9,10 +9,12 @@ and the other way round. Windows that contradict the most frequent values are
 left out, the others count.
 
 A bitmap of the benchmark's window hashes, of fixed size, lets the scan of the
-documents send only likely windows to the join. Items shorter than one window,
-and null or empty texts on either side, match nothing. Repeated benchmark items
-and repeated documents are reported under their own ids; other columns are
-ignored; an empty table on either side gives an empty result.
+documents send only likely windows to the join. Items without a window, being
+short or mostly numbers, are found where all their words and values stand in a
+row; an item of one word is thus found wherever that word occurs. Null, empty
+and wordless texts on either side match nothing. Repeated benchmark items and
+repeated documents are reported under their own ids; other columns are ignored;
+an empty table on either side gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitwise.llm.bitmap import hash_bitmap, in_bitmap
-from permitwise.llm.words import ASCII_LOWER, mix, powers, split_words, text_chunks
+from permitwise.llm.words import ASCII_LOWER, Words, mix, powers, split_words, text_chunks
 from permitwise.sources.tables import read_table
 
 WINDOW = 8
@@ -53,14 +55,24 @@ def word_set(words: list[str]) -> np.ndarray:
     return np.concatenate([w.hashes for w in rows])
 
 
+def words_with_numbers(row: int, raw: np.ndarray, offsets: np.ndarray) -> Words:
+    """Lower-case words; a point or comma between digits belongs to the number."""
+    before, after = np.concatenate(([0], raw[:-1])), np.concatenate((raw[1:], [0]))
+    gap = ~LETTER_OR_DIGIT[raw] & ~(DIGIT_MARK[raw] & DIGIT[before] & DIGIT[after])
+    return split_words(row, np.where(accented_capital(raw), raw + 32, raw).astype(np.uint8), offsets, gap, ASCII_LOWER)
+
+
+def accented_capital(raw: np.ndarray) -> np.ndarray:
+    """Second bytes of the capitals from À to Þ."""
+    return (np.concatenate(([0], raw[:-1])) == 0xC3) & (raw >= 0x80) & (raw <= 0x9E)
+
+
 def templates(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, kinds, capitalised sentence openings, value hashes, first word of each text) of runs of texts."""
     units = word_set(UNITS)
     for row, raw, offsets in text_chunks(column):
-        before, after = np.concatenate(([0], raw[:-1])), np.concatenate((raw[1:], [0]))
-        accented = (before == 0xC3) & (raw >= 0x80) & (raw <= 0x9E)
-        gap = ~LETTER_OR_DIGIT[raw] & ~(DIGIT_MARK[raw] & DIGIT[before] & DIGIT[after])
-        w = split_words(row, np.where(accented, raw + 32, raw).astype(np.uint8), offsets, gap, ASCII_LOWER)
+        accented = accented_capital(raw)
+        w = words_with_numbers(row, raw, offsets)
         if not len(w.hashes):
             continue
         opens = np.zeros(len(w.hashes), bool)
@@ -78,6 +90,14 @@ def templates(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
         yield row, kind[kept], (capital & (kind == 0))[kept], values, np.searchsorted(kept, w.first)
 
 
+def exact_words(column: pa.Array) -> Iterator[tuple[int, Words]]:
+    """(first row, words with their numbers) of runs of texts."""
+    for row, raw, offsets in text_chunks(column):
+        w = words_with_numbers(row, raw, offsets)
+        if len(w.hashes):
+            yield row, w
+
+
 def template_windows(column: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[int, int, int, list[int]]]:
     """(row, position, hash, placeholder values) of windows with enough plain words and, if given, a bit in ``wanted``.
 
@@ -102,20 +122,55 @@ def template_windows(column: pa.Array, wanted: np.ndarray | None = None) -> Iter
                 yield row + int(text[at]), int(at - first[text[at]]), int(hashes[at].view(np.int64)), slots.view(np.int64).tolist()
 
 
-def windows_of(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """One row per window of every text: key, at, window, values."""
+def whole_texts(column: pa.Array) -> Iterator[tuple[int, int, int]]:
+    """(row, words, hash) of every text with a word, as one run of equal words."""
+    for row, w in exact_words(column):
+        for text in np.flatnonzero(w.counts):
+            start, size = w.first[text], int(w.counts[text])
+            yield row + int(text), size, int(run_hashes(w.hashes[start : start + size], size)[0].view(np.int64))
+
+
+def equal_runs(column: pa.Array, sizes: list[int], wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(row, hash) of the runs of ``sizes`` words with a bit in ``wanted``, each once a text."""
+    for row, w in exact_words(column):
+        for size in sizes:
+            hashes = run_hashes(w.hashes, size)
+            at = np.flatnonzero(in_bitmap(hashes, wanted))
+            text = np.searchsorted(w.first, at, "right") - 1
+            inside = at + size <= w.first[text + 1]
+            yield from sorted(set(zip((text[inside] + row).tolist(), hashes[at[inside]].view(np.int64).tolist())))
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` words."""
+    up, down = powers(len(hashes) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)])))
+    return mix((sums[size:] - sums[:-size]) * down[: max(0, len(sums) - size)] + np.uint64(size))
+
+
+def windows_of(texts: DataFrame, key: str, wanted: np.ndarray | None = None, sizes: list[int] | None = None) -> DataFrame:
+    """One row per window of every text: key, at, window, values and size.
+
+    Without ``wanted``, a text that has no window gets one over all its ``size``
+    words; with it, runs of ``sizes`` words are compared with those.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
     kind = texts.schema[key].dataType.simpleString()
-    fields = pa.schema([("at", pa.int64()), ("window", pa.int64()), ("values", pa.list_(pa.int64()))])
+    fields = pa.schema([("at", pa.int64()), ("window", pa.int64()), ("values", pa.list_(pa.int64())), ("size", pa.int64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(template_windows(batch.column(1), shared.value))
+            found = [(*f, 0) for f in template_windows(batch.column(1), shared.value)]
+            if shared.value is None:
+                covered = {f[0] for f in found}
+                found += [(row, 0, window, [], size) for row, size, window in whole_texts(batch.column(1)) if row not in covered]
+            elif sizes:
+                found += [(row, 0, window, [], 0) for row, window in equal_runs(batch.column(1), sizes, shared.value)]
             keys = batch.column(0).take(pa.array([f[0] for f in found], pa.int64()))
-            rest = [pa.array([f[i] for f in found], fields.field(i - 1).type) for i in (1, 2, 3)]
-            yield pa.RecordBatch.from_arrays([keys, *rest], [key, "at", "window", "values"])
+            rest = [pa.array([f[i] for f in found], fields.field(i - 1).type) for i in (1, 2, 3, 4)]
+            yield pa.RecordBatch.from_arrays([keys, *rest], [key, *fields.names])
 
-    return texts.select(key, F.col("text").cast("string")).mapInArrow(scan, f"`{key}` {kind}, at long, window long, values array<long>")
+    return texts.select(key, F.col("text").cast("string")).mapInArrow(scan, f"`{key}` {kind}, at long, window long, values array<long>, size long")
 
 
 def agreement(windows: list[dict]) -> Iterator[tuple[int, bool, list[tuple[int, int]]]]:
@@ -160,7 +215,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5)
     """
     items = windows_of(benchmark, "item_id").withColumnRenamed("at", "item_at").withColumnRenamed("values", "item_values")
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
-    found = windows_of(docs, "doc_id", hash_bitmap(items, "window", FILTER_BITS)).join(items, "window")
+    whole = [r["size"] for r in items.filter("size > 0").select("size").distinct().collect()]
+    found = windows_of(docs, "doc_id", hash_bitmap(items, "window", FILTER_BITS), whole).drop("size").join(items, "window")
     window = F.struct("item_at", "item_values", "values")
     aligned = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set(window).alias("windows"))
     return (

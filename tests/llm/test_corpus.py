@@ -149,6 +149,12 @@ def test_names_that_open_sentences_may_change(spark):
     assert found[0, 0] == (1.0, 2) and found[2, 0] == (1.0, 0) and (1, 0) not in found
 
 
+def test_items_without_a_window_are_found_as_equal_copies(spark):
+    items = ["What is 17 times 23?", "Add 4 7 12 9 31 8 5 and 6 now", "short one", "?!", None]
+    texts = [f"Question: {items[0]} Answer: 391", "What is 17 times 24?", f"First {items[1].upper()} or later", items[1].replace("31", "30"), "a short", "one", None, "Short one"]
+    assert leaks(spark, items, texts) == {(0, 0): (1.0, 0), (2, 1): (1.0, 0), (7, 2): (1.0, 0)}
+
+
 def test_later_passages_are_removed_with_their_offsets(spark):
     passage = ". ".join(prose(i, 9, [f"q{j}" for j in range(50)]) for i in range(7)) + "."
     texts = {1: f"Alpha beta. {passage} End one.", 2: f"Ünlike that. {passage} End two.", 3: "Alpha beta. Not much.", 4: None, 5: ""}
