@@ -173,8 +173,8 @@ def windows_of(texts: DataFrame, key: str, wanted: np.ndarray | None = None, siz
     return texts.select(key, F.col("text").cast("string")).mapInArrow(scan, f"`{key}` {kind}, at long, window long, values array<long>, size long")
 
 
-def agreement(windows: list[dict]) -> Iterator[tuple[int, bool, list[tuple[int, int]]]]:
-    """(item position, whether its values agree, changed values) of the windows of one alignment.
+def agreement(windows: list[dict]) -> Iterator[tuple[int, bool, int, list[tuple[int, int]]]]:
+    """(item position, whether its values agree, positions that agree, changed values) of the windows of one alignment.
 
     A value stands for one value of the other side: that of the pair which most
     windows hold, or on a tie the unchanged one.
@@ -187,15 +187,16 @@ def agreement(windows: list[dict]) -> Iterator[tuple[int, bool, list[tuple[int,
     for a, b in sorted(seen, key=lambda pair: (-seen[pair], pair[0] != pair[1], pair)):
         if a not in there and b not in back:
             there[a], back[b] = b, a
+    agrees = {at: any(all(there.get(a) == b for a, b in pairs) for pairs in sets) for at, sets in held.items()}
+    n = sum(agrees.values())
     for at, sets in held.items():
-        agrees = any(all(there.get(a) == b for a, b in pairs) for pairs in sets)
-        yield at, agrees, [(a, b) for a, b in set().union(*sets) if a != b]
+        yield at, agrees[at], n, [(a, b) for a, b in set().union(*sets) if a != b]
 
 
 def judged_windows(aligned: DataFrame) -> DataFrame:
-    """One row per item position of every alignment: doc_id, item_id, shift, item_at, agrees, changed."""
+    """One row per item position of every alignment: doc_id, item_id, shift, item_at, agrees, n, changed."""
     kinds = {name: aligned.schema[name].dataType.simpleString() for name in ("doc_id", "item_id", "shift")}
-    types = {"item_at": pa.int64(), "agrees": pa.bool_(), "changed": pa.list_(pa.list_(pa.int64()))}
+    types = {"item_at": pa.int64(), "agrees": pa.bool_(), "n": pa.int64(), "changed": pa.list_(pa.list_(pa.int64()))}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,12 +206,13 @@ def judged_windows(aligned: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(name).take(rows) for name in kinds), *rest], [*kinds, *types])
 
     keys = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
-    return aligned.mapInArrow(scan, f"{keys}, item_at long, agrees boolean, changed array<array<long>>")
+    return aligned.mapInArrow(scan, f"{keys}, item_at long, agrees boolean, n long, changed array<array<long>>")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5) -> DataFrame:
     """doc_id, item_id and coverage of every document that holds at least ``min_coverage`` of an item's windows.
 
+    Each window of an item counts once, however often the document repeats it.
     ``changed_values`` counts placeholders whose value differs from the benchmark's.
     """
     items = windows_of(benchmark, "item_id").withColumnRenamed("at", "item_at").withColumnRenamed("values", "item_values")
@@ -221,10 +223,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5)
     aligned = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set(window).alias("windows"))
     return (
         judged_windows(aligned)
+        .groupBy("doc_id", "item_id", "item_at")
+        .agg(F.bool_or("agrees").alias("agrees"), F.max_by("changed", F.struct("agrees", "n", "shift")).alias("changed"))
         .groupBy("doc_id", "item_id")
         .agg(F.count_if("agrees").alias("n"), F.size(F.array_distinct(F.flatten(F.collect_list("changed")))).alias("changed_values"))
         .join(sizes, "item_id")
-        .withColumn("coverage", F.least(F.lit(1.0), F.col("n") / F.col("windows")))
+        .withColumn("coverage", F.col("n") / F.col("windows"))
         .filter(F.col("coverage") >= min_coverage)
         .select("doc_id", "item_id", "coverage", "changed_values")
     )

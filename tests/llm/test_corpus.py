@@ -155,6 +155,12 @@ def test_items_without_a_window_are_found_as_equal_copies(spark):
     assert leaks(spark, items, texts) == {(0, 0): (1.0, 0), (2, 1): (1.0, 0), (7, 2): (1.0, 0)}
 
 
+def test_a_repeated_phrase_counts_once(spark):
+    item = "at the end of the day we all went home and nobody knew why the lamp in the kitchen was still burning so brightly"
+    phrase = " ".join(item.split()[:8])
+    assert leaks(spark, [item], [" and then ".join([phrase] * 40), f"{phrase} {item}"]) == {(1, 0): (1.0, 0)}
+
+
 def test_later_passages_are_removed_with_their_offsets(spark):
     passage = ". ".join(prose(i, 9, [f"q{j}" for j in range(50)]) for i in range(7)) + "."
     texts = {1: f"Alpha beta. {passage} End one.", 2: f"Ünlike that. {passage} End two.", 3: "Alpha beta. Not much.", 4: None, 5: ""}
