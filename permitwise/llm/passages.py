@@ -1,19 +1,24 @@
 """Removing passages that occur in a corpus before.
 
-Lines are cut at punctuation into short units, since repeated passages often
-sit inside a line. Units are compared by a digest of their lower-case words;
-the occurrence with the smallest doc_id, and in it the first, is kept. Later
-occurrences are removed where adjacent ones add up to ``min_words`` words, so
-common phrases stay. Spans are UTF-8 byte offsets of the original text.
-
-Null, empty and wordless texts have no units. Repeated rows of one doc_id count
+A passage is a run of at least ``min_words`` equal lower-case words, wherever
+sentences and lines end. The occurrence with the smallest doc_id, and in it the
+first, is kept; later ones are removed. Spans are UTF-8 byte offsets of the
+original text. One or two equal words beyond a punctuation mark are left in the
+text, since they are mostly chance.
+
+Each run of ``min_words`` words has a shorter run in it, its seed, that its own
+words decide. Seeds are counted first, and only runs whose seed occurs twice are
+compared, so most of a corpus is never shuffled. In scripts without spaces each
+character counts as a word, or in Thai, Lao, Khmer and Burmese a few of them.
+
+Null, empty and short texts have no passages. Repeated rows of one doc_id count
 as one document. Rows with a null doc_id rank first but are not reported. Other
 columns are ignored; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,65 +26,133 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from permitwise.llm.bitmap import hash_bitmap, in_bitmap
-from permitwise.llm.stages import stage
-from permitwise.llm.words import ASCII_LOWER, mix, powers, split_words, text_chunks
+from permitwise.llm.words import ASCII_LOWER, Words, mix, powers, split_words, text_chunks
 from permitwise.sources.tables import read_table
 
 WORD_BYTE = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 UNIT_END = np.array([chr(b) in "\n.,;:!?" for b in range(256)])
+CHANCE = 2
+
+
+def unspaced_cuts(raw: np.ndarray) -> np.ndarray:
+    """Where words begin or end inside text of scripts without spaces."""
+    if not len(raw) or raw.max() < 0xE0:
+        return np.zeros(0, np.int64)
+    second, third = np.append(raw[1:], 0), np.append(raw[2:], [0, 0])[: len(raw)]
+    ideograph = np.flatnonzero((raw >= 0xE3) & (raw <= 0xE9))
+    southeast = (raw == 0xE0) & (second >= 0xB8) & (second <= 0xBB) | (raw == 0xE1) & np.isin(second, [0x80, 0x81, 0x82, 0x9E, 0x9F])
+    return np.concatenate((ideograph, ideograph + 3, np.flatnonzero(southeast & (third % 4 == 0))))
 
 
-def text_units(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """(text, place in text, start, end, words, digest) arrays of the units of runs of texts."""
+def text_words(column: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
+    """Words of runs of texts, and the offset of each text."""
     for row, raw, offsets in text_chunks(column):
-        w = split_words(row, raw, offsets, ~WORD_BYTE[raw], ASCII_LOWER)
-        if not len(w.hashes):
-            continue
-        ends = np.concatenate(([0], np.cumsum(UNIT_END[raw])))
-        new = np.concatenate(([True], ends[w.starts[1:]] > ends[w.ends[:-1]]))
-        new[w.first[:-1][w.counts > 0]] = True
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(w.hashes))
-        up, down = powers(len(w.hashes) + 1)
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(w.hashes * up[: len(w.hashes)])))
-        text = np.searchsorted(w.first, first, "right") - 1
-        place = np.arange(len(first)) - np.searchsorted(text, text)
-        yield text + row, place, w.starts[first] - offsets[text], w.ends[last - 1] - offsets[text], last - first, mix((sums[last] - sums[first]) * down[first])
-
-
-def units_of(docs: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """digest, doc_id, at, start, end and words of every unit, or of those with a bit in ``wanted``."""
+        w = split_words(row, raw, np.union1d(offsets, unspaced_cuts(raw)), ~WORD_BYTE[raw], ASCII_LOWER)
+        w.first = np.searchsorted(w.starts, offsets)
+        yield w, offsets
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` words."""
+    up, down = powers(len(hashes) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)])))
+    return mix((sums[size:] - sums[:-size]) * down[: len(sums) - size])
+
+
+def sliding(pick: Callable, x: np.ndarray, size: int) -> np.ndarray:
+    """The least or greatest of every ``size`` neighbours, a power of two."""
+    step = 1
+    while step < size:
+        x, step = pick(x[:-step], x[step:]), step * 2
+    return x
+
+
+def seeds(w: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, place) of every run of ``size`` words, its seed, and the seeds of all places that are one."""
+    choice = 1 << (size // 2).bit_length() - 1
+    short = run_hashes(w.hashes, size - choice + 1)
+    least = sliding(np.minimum, short, choice)
+    text = np.repeat(np.arange(len(w.counts)), w.counts)[: len(least)]
+    inside = w.first[text + 1] - np.arange(len(least)) >= size
+    edge = np.zeros(choice - 1, np.uint64)
+    chosen = short == sliding(np.maximum, np.concatenate((edge, np.where(inside, least, np.uint64(0)), edge)), choice)
+    return np.flatnonzero(inside), least, short[chosen]
+
+
+def repeated_seeds(docs: DataFrame, size: int) -> DataFrame:
+    """Seeds that occur at more than one place."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for w, _ in text_words(batch.column(0)):
+                if len(w.hashes) >= size:
+                    yield pa.RecordBatch.from_arrays([pa.array(seeds(w, size)[2].view(np.int64))], ["seed"])
+
+    return docs.select(F.col("text").cast("string")).mapInArrow(scan, "seed long").groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1")
+
+
+def runs_of(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
+    """digest, doc_id, place and byte span of every run of ``size`` words whose seed has a bit in ``wanted``.
+
+    ``skip`` and ``cut`` count the few words before the first and after the last
+    punctuation mark, ``skip_bytes`` and ``cut_bytes`` what they take.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
     kind = docs.schema["doc_id"].dataType.simpleString()
+    names = ["at", "start", "end", "skip", "skip_bytes", "cut", "cut_bytes"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, place, start, end, words, digest in text_units(batch.column(1)):
-                on = np.flatnonzero(in_bitmap(digest, shared.value)) if shared.value is not None else slice(None)
-                small = [pa.array(x[on].astype(np.int32)) for x in (place, start, end, words)]
+            for w, offsets in text_words(batch.column(1)):
+                if len(w.hashes) < size:
+                    continue
+                on, least, _ = seeds(w, size)
+                on = on[in_bitmap(least[on], shared.value)]
+                text = np.searchsorted(w.first, on, "right") - 1
+                marks = np.concatenate(([0], np.cumsum(UNIT_END[w.raw])))
+                opens = np.concatenate(([True], marks[w.starts[1:]] > marks[w.ends[:-1]], [True]))
+                opens[w.first] = True
+                unit = np.flatnonzero(opens)
+                last = on + size - 1
+                skip = unit[np.searchsorted(unit, on)] - on
+                cut = np.where(opens[last + 1], 0, last + 1 - unit[np.searchsorted(unit, last, "right") - 1])
+                skip, cut = np.where(skip > CHANCE, 0, skip), np.where(cut > CHANCE, 0, cut)
+                places = (on - w.first[text], w.starts[on] - offsets[text], w.ends[last] - offsets[text], skip, w.starts[on + skip] - w.starts[on], cut, w.ends[last] - w.ends[last - cut])
+                digest = run_hashes(w.hashes, size)[on].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(digest[on].view(np.int64)), batch.column(0).take(pa.array(text[on])), *small],
-                    ["digest", "doc_id", "at", "start", "end", "words"],
+                    [pa.array(digest), batch.column(0).take(pa.array(text + w.row)), *(pa.array(x.astype(np.int32)) for x in places)],
+                    ["digest", "doc_id", *names],
                 )
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(scan, f"digest long, doc_id {kind}, at int, start int, end int, words int")
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(scan, f"digest long, doc_id {kind}, " + ", ".join(f"{name} int" for name in names))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     """doc_id, start, end, words and kept_doc_ids of every passage to remove."""
+    runs = runs_of(docs, min_words, hash_bitmap(repeated_seeds(docs, min_words), "seed"))
     place = F.struct("doc_id", "at")
-    firsts = units_of(docs).groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("_last")).filter("kept <> _last")
-    repeated = stage(firsts.select("digest", "kept"), "repeated-units")
-    later = (
-        units_of(docs, hash_bitmap(repeated, "digest")).join(repeated, "digest")
-        .filter((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("at") != F.col("kept.at")))
+    firsts = runs.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("_last")).filter("kept <> _last").drop("_last")
+    later = runs.join(firsts, "digest").filter(F.col("doc_id").isNotNull() & ~place.eqNullSafe(F.col("kept")))
+    in_order = Window.partitionBy("doc_id").orderBy("at")
+    apart = F.coalesce(F.col("at") - F.lag("at").over(in_order) > min_words, F.lit(True))
+    spans = (
+        later.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(in_order)).groupBy("doc_id", "passage")
+        .agg(
+            (F.max("at") - F.min("at") + min_words).alias("words"),
+            F.min(F.struct("at", "start", "skip", "skip_bytes")).alias("a"),
+            F.max(F.struct("at", "end", "cut", "cut_bytes")).alias("b"),
+            F.sort_array(F.collect_set("kept.doc_id")).alias("kept_doc_ids"),
+        )
     )
-    run = F.col("at") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("at"))
-    return (
-        later.withColumn("run", run).groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.sort_array(F.collect_set("kept.doc_id")).alias("kept_doc_ids"))
-        .filter(F.col("words") >= min_words)
-        .drop("run")
+    skips = F.col("words") - F.col("a.skip") >= min_words
+    cuts = F.col("words") - F.when(skips, F.col("a.skip")).otherwise(0) - F.col("b.cut") >= min_words
+    chance = lambda fits, name: F.when(fits, F.col(name)).otherwise(0)
+    return spans.select(
+        "doc_id",
+        (F.col("a.start") + chance(skips, "a.skip_bytes")).alias("start"),
+        (F.col("b.end") - chance(cuts, "b.cut_bytes")).alias("end"),
+        (F.col("words") - chance(skips, "a.skip") - chance(cuts, "b.cut")).alias("words"),
+        "kept_doc_ids",
     )
 
 

@@ -169,6 +169,20 @@ def test_later_passages_are_removed_with_their_offsets(spark):
     assert texts[2].encode()[found[0]["start"] : found[0]["end"]].decode() == passage.rstrip(".")
 
 
+def test_passages_are_found_whatever_surrounds_them(spark):
+    passage = prose(5, 35, [f"q{j}" for j in range(50)])
+    half = passage.index(" ", 90)
+    signs = "".join(chr(0x4E00 + i * 37 % 900) for i in range(60))
+    texts = {
+        1: f"one two three {passage} four five", 2: f"six seven eight {passage} nine ten", 3: f"a {passage[:half]}, {passage[half + 1:]} b",
+        4: f"c {' '.join(passage.split()[1:])} d", 5: f"天{signs}地", 6: f"人{signs}山", 7: " ".join(["again"] * 40),
+    }
+    found = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    spans = {r["doc_id"]: (texts[r["doc_id"]].encode()[r["start"] : r["end"]].decode(), r["words"], r["kept_doc_ids"]) for r in found}
+    assert spans.pop(3)[1:] == (35, [1])
+    assert spans == {2: (passage, 35, [1]), 6: (signs, 60, [5]), 7: (" ".join(["again"] * 39), 39, [7])}
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     extra = [(1000 + i, t) for i, t in enumerate(["a  b", " x \n y", "end <|endoftext|> of", "tab\t z ", "é ü"])]
