@@ -9,6 +9,11 @@ scores) into one task, also where most scores lie close together.
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -87,6 +92,57 @@ def average_precision(df: DataFrame, score: str, label: str) -> DataFrame:
     return agg.select(n_pos.alias("n_pos"), F.when((n_pos > 0) & (n_neg > 0), F.col("_ap")).alias("average_precision"))
 
 
+def permuted_ranks(ranks: np.ndarray, n: int, seed: int) -> np.ndarray:
+    """A seeded one-to-one mapping of 0 .. n - 1 onto itself, computed for each rank on its own.
+
+    A rank is a pair of digits that change in turns, each by a hash of the other,
+    so every step can be undone; the few pairs beyond ``n`` go round again.
+    """
+    width = max(1, math.isqrt(n))
+    height = -(-n // width)
+
+    def mixed(x: np.ndarray, turn: int) -> np.ndarray:
+        x = x.astype(np.uint64) + np.uint64((seed * 1_000_003 + turn) % 2**63)
+        for shift, factor in ((33, 0xFF51AFD7ED558CCD), (33, 0xC4CEB9FE1A85EC53)):
+            x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+        return ((x ^ (x >> np.uint64(33))) >> np.uint64(1)).astype(np.int64)
+
+    out = ranks.astype(np.int64)
+    todo = np.arange(len(out))
+    while todo.size:
+        high, low = np.divmod(out[todo], width)
+        for turn in range(0, 8, 2):
+            high = (high + mixed(low, turn) % height) % height
+            low = (low + mixed(high, turn + 1) % width) % width
+        out[todo] = high * width + low
+        todo = todo[out[todo] >= n]
+    return out
+
+
+def shuffle_column(rows: DataFrame, column: str, seed: int) -> DataFrame:
+    """Deal the values of one column out anew among all rows, each value once.
+
+    Rows are ranked by their place in the written partitions, and each takes the
+    value of the row at its permuted rank. Null values are dealt out too.
+    """
+    placed = rows.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    part, place = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
+    sizes = dict(sorted(placed.groupBy(part.alias("p")).count().collect()))
+    starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    n = sum(sizes.values())
+    if not n:
+        return rows
+    first = F.create_map(*[F.lit(x).cast("long") for pair in starts.items() for x in pair])
+
+    @F.pandas_udf("long")
+    def moved(rank: pd.Series) -> pd.Series:
+        return pd.Series(permuted_ranks(rank.to_numpy(), n, seed))
+
+    ranked = placed.withColumn("_rank", first[part] + place).drop("_id")
+    values = ranked.select(moved("_rank").alias("_rank"), F.col(column).alias("_value"))
+    return ranked.drop(column).join(values, "_rank").withColumnRenamed("_value", column).select(rows.columns)
+
+
 def predicted_days(z: Column) -> Column:
     return F.greatest(F.lit(0.0), F.expm1(z))
 

@@ -1,67 +1,30 @@
-"""Two-stage delay model on MLlib: a boosted classifier of same-day issue and a
-boosted regressor of the (capped) log wait for permits that are not.
+"""Two-stage delay model: boosted trees for same-day issue and for the (capped)
+log wait of permits that are not issued on the day of filing.
 
-Features stay named columns until the MLlib boundary, where a
-``VectorAssembler`` builds the vector in the saved input order. The
-validation year is only monitored, never used for early stopping.
+The validation year is only monitored, never used for early stopping.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from permitwise.operators.boosting import BoostedTrees, BoostParams, fit_models
 from permitwise.operators.features import assert_no_leakage
 
-
-@dataclass(frozen=True)
-class BoostParams:
-    trees: int
-    depth: int = 6
-    step: float = 0.05
-    row_sample: float = 0.8
-    feature_sample: float = 0.8
-    seed: int = 42
-
-
 CLASSIFIER_PARAMS = BoostParams(trees=400)
 REGRESSOR_PARAMS = BoostParams(trees=500)
 WINSOR_QUANTILE = 0.995
 
 
-ROWS_PER_PARTITION = 200_000
-
-
-def sized_for_boosting(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cache the training rows in about ``rows_per_partition`` rows per partition.
-
-    Boosting runs several jobs per tree; small inputs spread over many
-    partitions pay the per-task cost on every one of them.
-    """
-    n = df.count()
-    k = max(1, -(-n // rows_per_partition))
-    if k < df.rdd.getNumPartitions():
-        df = df.coalesce(k)
-    return df.cache()
-
-
 class TrainingDataError(ValueError):
     """The training split cannot fit a model (empty or one class)."""
 
 
-def assemble(df: DataFrame, feature_order: list[str], out: str = "features") -> DataFrame:
-    """Add the feature vector; inputs absent from ``df`` are taken as 0."""
+def align_inputs(df: DataFrame, feature_order: list[str]) -> DataFrame:
+    """All model inputs as doubles; missing columns and nulls are taken as 0."""
     assert_no_leakage(feature_order)
-    cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) if c in df.columns else F.lit(0.0).alias(c) for c in feature_order]
-    staged = df.select("*", *[c.alias(f"_f{i}") for i, c in enumerate(cols)])
-    va = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(cols))], outputCol=out, handleInvalid="keep")
-    return va.transform(staged).drop(*[f"_f{i}" for i in range(len(cols))])
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if c in df.columns else F.lit(0.0) for c in feature_order})
 
 
 def check_classes(train: DataFrame, label: str) -> None:
@@ -72,22 +35,6 @@ def check_classes(train: DataFrame, label: str) -> None:
         raise TrainingDataError("the training split has only one class")
 
 
-def fit_fast_track(train: DataFrame, p: BoostParams | None = None, label: str = "is_fast_track") -> GBTClassificationModel:
-    p = p or CLASSIFIER_PARAMS
-    check_classes(train, label)
-    gbt = GBTClassifier(
-        featuresCol="features",
-        labelCol=label,
-        maxIter=p.trees,
-        maxDepth=p.depth,
-        stepSize=p.step,
-        subsamplingRate=p.row_sample,
-        featureSubsetStrategy=str(p.feature_sample),
-        seed=p.seed,
-    )
-    return gbt.fit(sized_for_boosting(train.select("features", F.col(label).cast("double").alias(label))))
-
-
 def winsor_cap(train: DataFrame, q: float = WINSOR_QUANTILE) -> DataFrame:
     """One row: the interpolated ``q`` quantile of all training waits."""
     return train.agg(F.percentile("wait_days", q).alias("cap"))
@@ -99,35 +46,30 @@ def duration_target(df: DataFrame, cap: DataFrame) -> DataFrame:
     return df.withColumn("target", F.log1p(c))
 
 
-def fit_duration(train: DataFrame, p: BoostParams | None = None) -> GBTRegressionModel:
-    p = p or REGRESSOR_PARAMS
+def fit_stages(train: DataFrame, inputs: list[str], classifier: BoostParams | None = None, regressor: BoostParams | None = None) -> tuple[BoostedTrees, BoostedTrees]:
+    """Fit both stages side by side on training rows: the same-day classifier, and the regressor on the slow rows' capped log wait."""
+    check_classes(train, "is_fast_track")
     slow = duration_target(train.filter(F.col("is_fast_track") == 0), winsor_cap(train))
-    if slow.limit(1).count() == 0:
-        raise TrainingDataError("no slow permits to fit the duration model")
-    gbt = GBTRegressor(
-        featuresCol="features",
-        labelCol="target",
-        lossType="squared",
-        maxIter=p.trees,
-        maxDepth=p.depth,
-        stepSize=p.step,
-        subsamplingRate=p.row_sample,
-        featureSubsetStrategy=str(p.feature_sample),
-        seed=p.seed,
+    fitted = fit_models(
+        {
+            "classifier": (train, "is_fast_track", classifier or CLASSIFIER_PARAMS, True),
+            "regressor": (slow, "target", regressor or REGRESSOR_PARAMS, False),
+        },
+        inputs,
     )
-    return gbt.fit(sized_for_boosting(slow.select("features", "target")))
+    return fitted["classifier"], fitted["regressor"]
+
+
+def p_fast(clf: BoostedTrees) -> Column:
+    """The probability of same-day issue."""
+    return 1 / (1 + F.exp(-clf.column()))
 
 
-def score(df: DataFrame, clf: GBTClassificationModel, reg: GBTRegressionModel) -> DataFrame:
+def score(df: DataFrame, clf: BoostedTrees, reg: BoostedTrees) -> DataFrame:
     """Add p_fast (probability of class 1) and log_wait (the regressor's prediction)."""
-    a = clf.transform(df).withColumn("p_fast", vector_to_array("probability")[1]).drop("rawPrediction", "probability", "prediction")
-    return reg.transform(a).withColumnRenamed("prediction", "log_wait")
+    return df.withColumns({"p_fast": p_fast(clf), "log_wait": reg.column()})
 
 
-def importances(clf: GBTClassificationModel, reg: GBTRegressionModel, feature_order: list[str]) -> list[tuple[str, int, str, float]]:
+def importances(clf: BoostedTrees, reg: BoostedTrees) -> list[tuple[str, int, str, float]]:
     """(stage, position, feature, importance) rows of both stages."""
-    rows = []
-    for stage, m in (("classifier", clf), ("regressor", reg)):
-        imp = m.featureImportances.toArray()
-        rows += [(stage, i, f, float(imp[i])) for i, f in enumerate(feature_order)]
-    return rows
+    return [(stage, i, f, value) for stage, m in (("classifier", clf), ("regressor", reg)) for i, (f, value) in enumerate(zip(m.inputs, m.importances()))]

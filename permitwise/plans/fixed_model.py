@@ -164,8 +164,11 @@ def card_notes(ablated_auc=None) -> F.Column:
     return F.filter(F.array(*parts), lambda x: x.isNotNull())
 
 
-def model_card_frame(scored: DataFrame, train_review: DataFrame, importances: DataFrame) -> DataFrame:
-    """One-row model card over a scored test table (p_fast, log_wait, wait_days, is_fast_track)."""
+def model_card_frame(scored: DataFrame, train_review: DataFrame, importances: DataFrame, ablated_auc: float | None = None) -> DataFrame:
+    """One-row model card over a scored test table (p_fast, log_wait, wait_days, is_fast_track).
+
+    ``ablated_auc`` is the ROC-AUC with one input shuffled; it adds a note.
+    """
     review = scored.filter(F.col("is_fast_track") == 0)
     counts = scored.agg(F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("is_fast_track") == 0).alias("n_test_review"))
     auc = E.roc_auc(scored, "p_fast", "is_fast_track").select("roc_auc")
@@ -199,7 +202,7 @@ def model_card_frame(scored: DataFrame, train_review: DataFrame, importances: Da
         "model_better",
         "mae_by_year",
         "top_classifier",
-        card_notes().alias("notes"),
+        card_notes(F.lit(ablated_auc).cast("double")).alias("notes"),
     )
 
 

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitwise.functions import json_values as J
@@ -13,6 +10,7 @@ from permitwise.operators import evaluation as E
 from permitwise.operators import features as FE
 from permitwise.operators import forecast as FC
 from permitwise.operators import training as TR
+from permitwise.operators.boosting import BoostedTrees
 from permitwise.operators.cleaning import type_permits
 from permitwise.plans import applications as A
 from permitwise.plans.features import FEATURE_INPUTS, EncoderState, fit_encoders
@@ -22,36 +20,39 @@ from permitwise.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, UNKNOWN, W
 from permitwise.session import checkpoint_root, stage_dir
 from permitwise.sources.sinks import write_strict_json
 
+#: The input whose weight the model card reports.
+ABLATED_INPUT = "estimatedvalueofwork"
 BUNDLE_PARTS = ["classifier", "regressor", "encoders", "importances"]
 
 
 def split_features(spark: SparkSession, base: str, state: EncoderState | None = None) -> tuple[DataFrame, EncoderState]:
-    """Trainable feature rows with split, filing year and the assembled vector."""
+    """Trainable feature rows with split, filing year and all model inputs."""
     clean = clean_permit_table(spark, base, keep=FEATURE_INPUTS)
     st = state or fit_encoders(clean)
     table = FE.feature_table(clean, st.vocabulary, st.medians, st.feature_order)
     rows = FE.temporal_split(FE.trainable_rows(table.withColumn("filed_year", F.year("createddate"))))
-    return TR.assemble(rows, st.feature_order), st
+    return TR.align_inputs(rows, st.feature_order), st
 
 
 class Bundle:
-    def __init__(self, clf: GBTClassificationModel, reg: GBTRegressionModel, state: EncoderState, importances: DataFrame):
+    def __init__(self, clf: BoostedTrees, reg: BoostedTrees, state: EncoderState, importances: DataFrame):
         self.clf, self.reg, self.state, self.importances = clf, reg, state, importances
 
     def save(self, path: str) -> "Bundle":
-        self.clf.write().overwrite().save(f"{path}/classifier")
-        self.reg.write().overwrite().save(f"{path}/regressor")
+        spark = self.importances.sparkSession
+        self.clf.save(spark, f"{path}/classifier")
+        self.reg.save(spark, f"{path}/regressor")
         state = self.state.save(f"{path}/encoders")
         self.importances.write.mode("overwrite").parquet(f"{path}/importances")
-        return Bundle(self.clf, self.reg, state, self.importances.sparkSession.read.parquet(f"{path}/importances"))
+        return Bundle(self.clf, self.reg, state, spark.read.parquet(f"{path}/importances"))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Bundle":
         """Load every part; a missing part is an error naming it."""
         parts = {}
         loaders = {
-            "classifier": lambda p: GBTClassificationModel.load(p),
-            "regressor": lambda p: GBTRegressionModel.load(p),
+            "classifier": lambda p: BoostedTrees.load(spark, p),
+            "regressor": lambda p: BoostedTrees.load(spark, p),
             "encoders": lambda p: EncoderState.load(spark, p),
             "importances": lambda p: spark.read.parquet(p),
         }
@@ -66,13 +67,20 @@ class Bundle:
 def fit_bundle(spark: SparkSession, base: str) -> tuple[Bundle, DataFrame]:
     checkpoint_root(spark)
     rows, state = split_features(spark, base)
-    train = rows.filter(F.col("split") == "train").cache()
-    clf = TR.fit_fast_track(train)
-    reg = TR.fit_duration(train)
-    imps = spark.createDataFrame(TR.importances(clf, reg, state.feature_order), "stage string, position int, feature string, importance double")
+    # One read of the export serves the checks, the cap, the ranges and the sums of both stages.
+    train = rows.filter(F.col("split") == "train").select(*state.feature_order, "permit_id", "wait_days", "is_fast_track").checkpoint()
+    clf, reg = TR.fit_stages(train, state.feature_order)
+    imps = spark.createDataFrame(TR.importances(clf, reg), "stage string, position int, feature string, importance double")
     return Bundle(clf, reg, state, imps), rows
 
 
+def scored_test_rows(rows: DataFrame, bundle: Bundle) -> DataFrame:
+    """Test rows with both stages' predictions, written once, since every metric reads them."""
+    checkpoint_root(rows.sparkSession)
+    test = rows.filter(F.col("split") == "test")
+    return TR.score(test, bundle.clf, bundle.reg).select("permit_id", "filed_year", "wait_days", "is_fast_track", "p_fast", "log_wait", *bundle.state.feature_order).checkpoint()
+
+
 def test_metrics(scored: DataFrame) -> DataFrame:
     """One row of held-out metrics over scored test rows."""
     review = scored.filter(F.col("is_fast_track") == 0)
@@ -127,8 +135,7 @@ def train_fast_track(spark: SparkSession, base: str) -> DataFrame:
     bundle = Bundle.load(spark, shared_bundle(spark, base))
     rows, _ = split_features(spark, base, bundle.state)
     test = rows.filter(F.col("split") == "test")
-    out = bundle.clf.transform(test).withColumn("p_fast", vector_to_array("probability")[1])
-    return out.select("permit_id", F.col("filed_year").cast("int"), "is_fast_track", "p_fast")
+    return test.withColumn("p_fast", TR.p_fast(bundle.clf)).select("permit_id", F.col("filed_year").cast("int"), "is_fast_track", "p_fast")
 
 
 def train_duration(spark: SparkSession, base: str) -> DataFrame:
@@ -136,8 +143,7 @@ def train_duration(spark: SparkSession, base: str) -> DataFrame:
     bundle = Bundle.load(spark, shared_bundle(spark, base))
     rows, _ = split_features(spark, base, bundle.state)
     test = rows.filter((F.col("split") == "test") & (F.col("is_fast_track") == 0))
-    out = bundle.reg.transform(test).withColumnRenamed("prediction", "log_wait")
-    return out.select("permit_id", "wait_days", "log_wait", E.predicted_days(F.col("log_wait")).alias("predicted_days"))
+    return test.withColumn("log_wait", bundle.reg.column()).select("permit_id", "wait_days", "log_wait", E.predicted_days(F.col("log_wait")).alias("predicted_days"))
 
 
 def train_and_save(spark: SparkSession, base: str, path: str | None = None) -> tuple[str, DataFrame]:
@@ -157,7 +163,7 @@ def train_delay_model(spark: SparkSession, base: str, out: str | None = None) ->
         train_and_save(spark, base, out)
     bundle = Bundle.load(spark, path)
     rows, _ = split_features(spark, base, bundle.state)
-    scored = TR.score(rows.filter(F.col("split") == "test"), bundle.clf, bundle.reg)
+    scored = scored_test_rows(rows, bundle)
     sizes = rows.agg(
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "validation").alias("n_val"),
@@ -167,7 +173,8 @@ def train_delay_model(spark: SparkSession, base: str, out: str | None = None) ->
     )
     write_strict_json(metrics.coalesce(1), f"{path}/metrics")
     train_review = rows.filter((F.col("split") == "train") & (F.col("is_fast_track") == 0))
-    write_strict_json(model_card_frame(scored, train_review, bundle.importances).coalesce(1), f"{path}/model_card")
+    ablated = ablated_auc(scored, bundle, ABLATED_INPUT).first().ablated_roc_auc
+    write_strict_json(model_card_frame(scored, train_review, bundle.importances, ablated).coalesce(1), f"{path}/model_card")
     return spark.read.schema(metrics.schema).json(f"{path}/metrics")
 
 
@@ -180,7 +187,7 @@ def evaluate_saved_model(spark: SparkSession, base: str, bundle_path: str | None
     path = bundle_path or shared_bundle(spark, base)
     bundle = Bundle.load(spark, path)
     rows, _ = split_features(spark, base, bundle.state)
-    scored = TR.score(rows.filter(F.col("split") == "test"), bundle.clf, bundle.reg)
+    scored = scored_test_rows(rows, bundle)
     review = scored.filter(F.col("is_fast_track") == 0)
     train_review = rows.filter((F.col("split") == "train") & (F.col("is_fast_track") == 0))
     base_cols = E.constant_baselines(train_review, review).select(
@@ -219,7 +226,7 @@ def encode_applications(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_frame(encoded: DataFrame, bundle: Bundle) -> DataFrame:
-    scored = TR.score(TR.assemble(encoded, bundle.state.feature_order), bundle.clf, bundle.reg)
+    scored = TR.score(TR.align_inputs(encoded, bundle.state.feature_order), bundle.clf, bundle.reg)
     p, z = F.col("p_fast"), F.col("log_wait")
     low, high = FC.wait_interval(p, z)
     exp = FC.expected_wait(p, z)
@@ -253,31 +260,22 @@ def forecast_pending_permits(spark: SparkSession, base: str, bundle_path: str |
     latest = type_permits(permit_exports(spark, base), []).agg(F.max("createddate")).first()[0]
     pending = clean_permit_table(spark, base, keep_pending=True, keep=[*FEATURE_INPUTS, "statusdescription"]).filter("issuedate is null")
     rows = FE.feature_table(pending, state.vocabulary, state.medians, state.feature_order, carry=("statusdescription",))
-    days, open_days = E.predicted_days(F.col("prediction")), F.datediff(F.lit(latest).cast("date"), "createddate")
-    return bundle.reg.transform(TR.assemble(rows, state.feature_order)).select(
+    days, open_days = E.predicted_days(F.col("log_wait")), F.datediff(F.lit(latest).cast("date"), "createddate")
+    return TR.align_inputs(rows, state.feature_order).withColumn("log_wait", bundle.reg.column()).select(
         "permit_id", "createddate", "statusdescription", open_days.alias("days_open"), days.alias("predicted_days"), (open_days > days).alias("overdue")
     )
 
 
-def permutation_ablation(spark: SparkSession, base: str, column: str = "estimatedvalueofwork", seed: int = 42) -> DataFrame:
-    """Shuffle one input column of the test rows, rescore with the trained classifier, report ROC-AUC.
+def ablated_auc(scored: DataFrame, bundle: Bundle, column: str, seed: int = 42) -> DataFrame:
+    """One row: the classifier's ROC-AUC with the values of ``column`` dealt out anew among all rows."""
+    shuffled = E.shuffle_column(scored.drop("p_fast", "log_wait"), column, seed).withColumn("p_fast", TR.p_fast(bundle.clf))
+    return E.roc_auc(shuffled.select("p_fast", "is_fast_track").checkpoint(), "p_fast", "is_fast_track").select(F.col("roc_auc").alias("ablated_roc_auc"))
 
-    The permutation is a join on rank: within seeded random groups, rows ranked
-    by id take the column value of rows ranked by a seeded hash.
-    """
+
+def permutation_ablation(spark: SparkSession, base: str, column: str = ABLATED_INPUT, seed: int = 42) -> DataFrame:
+    """Shuffle one input column of the test rows, rescore with the trained classifier, report ROC-AUC before and after."""
     bundle = Bundle.load(spark, shared_bundle(spark, base))
-    clf, state = bundle.clf, bundle.state
-    rows, _ = split_features(spark, base, state)
-    test = rows.filter(F.col("split") == "test").drop("features")
-    grp = F.pmod(F.xxhash64(F.lit(seed), F.col("permit_id")), F.lit(64))
-    keyed = test.withColumn("_g", grp)
-    by_id = keyed.withColumn("_r", F.row_number().over(Window.partitionBy("_g").orderBy("permit_id")))
-    by_hash = keyed.select(
-        "_g", F.col(column).alias("_shuffled"), F.row_number().over(Window.partitionBy("_g").orderBy(F.xxhash64(F.lit(seed + 1), F.col("permit_id")), "permit_id")).alias("_r")
-    )
-    shuffled = by_id.join(by_hash, ["_g", "_r"]).withColumn(column, F.col("_shuffled")).drop("_g", "_r", "_shuffled")
-    base_scored = clf.transform(TR.assemble(test, state.feature_order)).withColumn("p_fast", vector_to_array("probability")[1])
-    abl_scored = clf.transform(TR.assemble(shuffled, state.feature_order)).withColumn("p_fast", vector_to_array("probability")[1])
-    base_auc = E.roc_auc(base_scored, "p_fast", "is_fast_track").select("n_pos", "n_neg", F.col("roc_auc").alias("roc_auc"))
-    abl_auc = E.roc_auc(abl_scored, "p_fast", "is_fast_track").select(F.col("roc_auc").alias("ablated_roc_auc"))
-    return base_auc.crossJoin(abl_auc).select(F.lit(column).alias("feature"), "n_pos", "n_neg", "roc_auc", "ablated_roc_auc")
+    rows, _ = split_features(spark, base, bundle.state)
+    scored = scored_test_rows(rows, bundle)
+    before = E.roc_auc(scored, "p_fast", "is_fast_track")
+    return before.crossJoin(ablated_auc(scored, bundle, column, seed)).select(F.lit(column).alias("feature"), "n_pos", "n_neg", "roc_auc", "ablated_roc_auc")

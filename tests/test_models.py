@@ -41,9 +41,10 @@ def test_missing_bundle_part_fails(spark, tmp_path):
 
 
 def test_one_class_training_is_refused(spark):
-    df = spark.createDataFrame([(1.0, 0), (2.0, 0)], "x double, is_fast_track int")
-    with pytest.raises(TR.TrainingDataError):
-        TR.fit_fast_track(TR.assemble(df, ["estimatedvalueofwork"]))
+    df = spark.createDataFrame([(1, 1.0, 3, 0), (2, 2.0, 4, 0)], "permit_id long, estimatedvalueofwork double, wait_days int, is_fast_track int")
+    for rows in (df, df.limit(0)):
+        with pytest.raises(TR.TrainingDataError):
+            TR.fit_stages(TR.align_inputs(rows, ["estimatedvalueofwork"]), ["estimatedvalueofwork"])
 
 
 def test_triage_keeps_both_sides(spark, base, small_models):
