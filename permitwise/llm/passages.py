@@ -6,9 +6,11 @@ first, is kept; later ones are removed. Spans are UTF-8 byte offsets of the
 original text. One or two equal words beyond a punctuation mark are left in the
 text, since they are mostly chance.
 
-Each run of ``min_words`` words has a shorter run in it, its seed, that its own
-words decide. Seeds are counted first, and only runs whose seed occurs twice are
-compared, so most of a corpus is never shuffled. In scripts without spaces each
+Texts are first cut into paragraphs of a few dozen words, at places that their
+own words decide, and equal paragraphs are grouped: later copies go as a whole.
+Only first copies are looked into. There, each run of ``min_words`` words has a
+shorter run in it, its seed; seeds are counted, and only runs whose seed occurs
+twice are compared, so most of a corpus is never shuffled. In scripts without spaces each
 character counts as a word, or in Thai, Lao, Khmer and Burmese a few of them.
 
 Null, empty and short texts have no passages. Repeated rows of one doc_id count
@@ -19,19 +21,24 @@ columns are ignored; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from permitwise.llm.bitmap import hash_bitmap, in_bitmap
+from permitwise.llm.stages import stage
 from permitwise.llm.words import ASCII_LOWER, Words, mix, powers, split_words, text_chunks
 from permitwise.sources.tables import read_table
 
 WORD_BYTE = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 UNIT_END = np.array([chr(b) in "\n.,;:!?" for b in range(256)])
 CHANCE = 2
+PARAGRAPH = 64
+PLACE_BITS = 27
 
 
 def unspaced_cuts(raw: np.ndarray) -> np.ndarray:
@@ -67,87 +74,155 @@ def sliding(pick: Callable, x: np.ndarray, size: int) -> np.ndarray:
     return x
 
 
-def seeds(w: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, place) of every run of ``size`` words, its seed, and the seeds of all places that are one."""
+@dataclass
+class Paragraphs:
+    """The runs of ``size`` words of some texts, and the paragraphs that their first words lie in."""
+
+    on: np.ndarray
+    text: np.ndarray
+    digest: np.ndarray
+    opens: np.ndarray
+    hashes: np.ndarray
+    keys: np.ndarray
+
+    @property
+    def of_run(self) -> np.ndarray:
+        return np.cumsum(self.opens) - 1
+
+
+def paragraphs(w: Words, size: int, documents: np.ndarray) -> Paragraphs:
+    """Cut texts where a run's hash is the least of ``PARAGRAPH`` neighbours; ``documents`` has a hash of each text's document."""
+    text = np.repeat(np.arange(len(w.counts)), w.counts)[: len(w.hashes) - size + 1]
+    on = np.flatnonzero(w.first[text + 1] - np.arange(len(text)) >= size)
+    text, digest = text[on], run_hashes(w.hashes, size)[on]
+    opens = np.concatenate(([True], text[1:] != text[:-1]))[: len(on)]
+    if len(on) >= PARAGRAPH:
+        edge = np.zeros(PARAGRAPH - 1, np.uint64)
+        opens |= digest == sliding(np.maximum, np.concatenate((edge, sliding(np.minimum, digest, PARAGRAPH), edge)), PARAGRAPH)
+    up, down = powers(len(on) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(digest) * up[: len(on)])))
+    start = np.flatnonzero(opens)
+    hashes = mix((sums[np.append(start[1:], len(on))] - sums[start]) * down[start])
+    place = (on[start] - w.first[text[start]]).astype(np.uint64)
+    return Paragraphs(on, text, digest, opens, hashes, mix(hashes + mix(documents[text[start] + w.row] + place)))
+
+
+def seeds(w: Words, size: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seed of every run of ``size`` words, and the seeds of all places that are one for a run in ``wanted``."""
     choice = 1 << (size // 2).bit_length() - 1
     short = run_hashes(w.hashes, size - choice + 1)
     least = sliding(np.minimum, short, choice)
-    text = np.repeat(np.arange(len(w.counts)), w.counts)[: len(least)]
-    inside = w.first[text + 1] - np.arange(len(least)) >= size
+    counts = np.zeros(len(least), bool)
+    counts[wanted] = True
     edge = np.zeros(choice - 1, np.uint64)
-    chosen = short == sliding(np.maximum, np.concatenate((edge, np.where(inside, least, np.uint64(0)), edge)), choice)
-    return np.flatnonzero(inside), least, short[chosen]
+    chosen = short == sliding(np.maximum, np.concatenate((edge, np.where(counts, least, np.uint64(0)), edge)), choice)
+    return least, short[chosen]
 
 
-def repeated_seeds(docs: DataFrame, size: int) -> DataFrame:
-    """Seeds that occur at more than one place."""
+def spans(w: Words, offsets: np.ndarray, first: np.ndarray, last: np.ndarray, text: np.ndarray) -> list[pa.Array]:
+    """Places and bytes from word ``first`` to word ``last``, and the few words beside a punctuation mark at both ends."""
+    marks = np.concatenate(([0], np.cumsum(UNIT_END[w.raw])))
+    opens = np.concatenate(([True], marks[w.starts[1:]] > marks[w.ends[:-1]], [True]))
+    opens[w.first] = True
+    unit = np.flatnonzero(opens)
+    skip = unit[np.searchsorted(unit, first)] - first
+    cut = np.where(opens[last + 1], 0, last + 1 - unit[np.searchsorted(unit, last, "right") - 1])
+    skip, cut = np.where(skip > CHANCE, 0, skip), np.where(cut > CHANCE, 0, cut)
+    found = (first - w.first[text], last - w.first[text], w.starts[first] - offsets[text], w.ends[last] - offsets[text], skip, w.starts[first + skip] - w.starts[first], cut, w.ends[last] - w.ends[last - cut])
+    return [pa.array(x.astype(np.int32)) for x in found]
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for w, _ in text_words(batch.column(0)):
-                if len(w.hashes) >= size:
-                    yield pa.RecordBatch.from_arrays([pa.array(seeds(w, size)[2].view(np.int64))], ["seed"])
-
-    return docs.select(F.col("text").cast("string")).mapInArrow(scan, "seed long").groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1")
 
+SPAN = ("at", "last", "start", "end", "skip", "skip_bytes", "cut", "cut_bytes")
 
-def runs_of(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
-    """digest, doc_id, place and byte span of every run of ``size`` words whose seed has a bit in ``wanted``.
 
-    ``skip`` and ``cut`` count the few words before the first and after the last
-    punctuation mark, ``skip_bytes`` and ``cut_bytes`` what they take.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["at", "start", "end", "skip", "skip_bytes", "cut", "cut_bytes"]
+def scan_texts(docs: DataFrame, size: int, schema: str, rows: Callable[..., dict]) -> DataFrame:
+    """Apply ``rows`` to the words and paragraphs of all texts that have a run of ``size`` words."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            documents = batch.column(2).to_numpy(zero_copy_only=False).view(np.uint64)
             for w, offsets in text_words(batch.column(1)):
-                if len(w.hashes) < size:
-                    continue
-                on, least, _ = seeds(w, size)
-                on = on[in_bitmap(least[on], shared.value)]
-                text = np.searchsorted(w.first, on, "right") - 1
-                marks = np.concatenate(([0], np.cumsum(UNIT_END[w.raw])))
-                opens = np.concatenate(([True], marks[w.starts[1:]] > marks[w.ends[:-1]], [True]))
-                opens[w.first] = True
-                unit = np.flatnonzero(opens)
-                last = on + size - 1
-                skip = unit[np.searchsorted(unit, on)] - on
-                cut = np.where(opens[last + 1], 0, last + 1 - unit[np.searchsorted(unit, last, "right") - 1])
-                skip, cut = np.where(skip > CHANCE, 0, skip), np.where(cut > CHANCE, 0, cut)
-                places = (on - w.first[text], w.starts[on] - offsets[text], w.ends[last] - offsets[text], skip, w.starts[on + skip] - w.starts[on], cut, w.ends[last] - w.ends[last - cut])
-                digest = run_hashes(w.hashes, size)[on].view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(digest), batch.column(0).take(pa.array(text + w.row)), *(pa.array(x.astype(np.int32)) for x in places)],
-                    ["digest", "doc_id", *names],
-                )
-
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(scan, f"digest long, doc_id {kind}, " + ", ".join(f"{name} int" for name in names))
+                if len(w.hashes) >= size and len((p := paragraphs(w, size, documents)).on):
+                    yield pa.RecordBatch.from_pydict(rows(w, offsets, p, batch.column(0)))
+
+    return docs.select("doc_id", F.col("text").cast("string"), F.xxhash64("doc_id")).mapInArrow(scan, schema)
+
+
+def all_paragraphs(docs: DataFrame, size: int) -> DataFrame:
+    """digest, key of the place, doc_id, number of runs and span of every paragraph."""
+
+    def rows(w: Words, offsets: np.ndarray, p: Paragraphs, ids: pa.Array) -> dict:
+        start = np.flatnonzero(p.opens)
+        runs = np.diff(np.append(start, len(p.on)))
+        text = p.text[start]
+        found = spans(w, offsets, p.on[start], p.on[start + runs - 1] + size - 1, text)
+        return {"digest": p.hashes.view(np.int64), "key": p.keys.view(np.int64), "doc_id": ids.take(pa.array(text + w.row)), "runs": runs.astype(np.int32), **dict(zip(SPAN, found))}
+
+    return scan_texts(docs, size, f"digest long, key long, doc_id {id_type(docs)}, runs int, " + ", ".join(f"{c} int" for c in SPAN), rows)
+
+
+def id_type(docs: DataFrame) -> str:
+    return docs.schema["doc_id"].dataType.simpleString()
+
+
+def repeated_seeds(docs: DataFrame, size: int, first: Broadcast) -> DataFrame:
+    """Seeds that occur at more than one place of first paragraphs."""
+
+    def rows(w: Words, offsets: np.ndarray, p: Paragraphs, ids: pa.Array) -> dict:
+        return {"seed": seeds(w, size, p.on[in_bitmap(p.keys, first.value)[p.of_run]])[1].view(np.int64)}
+
+    return scan_texts(docs, size, "seed long", rows).groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1")
+
+
+def runs_of(docs: DataFrame, size: int, first: Broadcast, wanted: Broadcast) -> DataFrame:
+    """digest, paragraph, doc_id and span of every run of ``size`` words in a first paragraph whose seed has a bit in ``wanted``."""
+
+    def rows(w: Words, offsets: np.ndarray, p: Paragraphs, ids: pa.Array) -> dict:
+        inside = in_bitmap(p.keys, first.value)[p.of_run]
+        inside[inside] = in_bitmap(seeds(w, size, p.on[:0])[0][p.on[inside]], wanted.value)
+        on, text = p.on[inside], p.text[inside]
+        return {"digest": p.digest[inside].view(np.int64), "paragraph": p.hashes[p.of_run[inside]].view(np.int64), "doc_id": ids.take(pa.array(text + w.row)), **dict(zip(SPAN, spans(w, offsets, on, on + size - 1, text)))}
+
+    return scan_texts(docs, size, f"digest long, paragraph long, doc_id {id_type(docs)}, " + ", ".join(f"{c} int" for c in SPAN), rows)
+
+
+def later_copies(found: DataFrame) -> DataFrame:
+    """Rows whose digest an earlier place has, with that place as ``kept``; rows without a doc_id are only kept."""
+    place = F.struct("doc_id", "at")
+    firsts = found.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("_last")).filter("kept <> _last").drop("_last")
+    return found.join(firsts, "digest").filter(F.col("doc_id").isNotNull() & ~place.eqNullSafe(F.col("kept")))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     """doc_id, start, end, words and kept_doc_ids of every passage to remove."""
-    runs = runs_of(docs, min_words, hash_bitmap(repeated_seeds(docs, min_words), "seed"))
-    place = F.struct("doc_id", "at")
-    firsts = runs.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("_last")).filter("kept <> _last").drop("_last")
-    later = runs.join(firsts, "digest").filter(F.col("doc_id").isNotNull() & ~place.eqNullSafe(F.col("kept")))
-    in_order = Window.partitionBy("doc_id").orderBy("at")
-    apart = F.coalesce(F.col("at") - F.lag("at").over(in_order) > min_words, F.lit(True))
-    spans = (
+    context = docs.sparkSession.sparkContext
+    units = stage(all_paragraphs(docs, min_words), "paragraphs")
+    first = units.groupBy("digest").agg(F.min(F.struct("doc_id", "at", "key")).alias("first")).select("first.key")
+    first_bits = context.broadcast(hash_bitmap(first, "key", PLACE_BITS))
+    wanted_bits = context.broadcast(hash_bitmap(repeated_seeds(docs, min_words, first_bits), "seed", PLACE_BITS))
+    runs = stage(later_copies(runs_of(docs, min_words, first_bits, wanted_bits)).withColumn("kept_doc_id", F.col("kept.doc_id")).drop("kept"), "repeated-runs")
+    # A copied paragraph's words are kept where those of its first copy are: there, or still earlier.
+    inner = runs.groupBy(F.col("paragraph").alias("digest"), F.col("doc_id").alias("first_id")).agg(F.collect_set("kept_doc_id").alias("earlier"), F.countDistinct("at").alias("n"))
+    copies = later_copies(units).withColumn("first_id", F.col("kept.doc_id")).join(inner, ["digest", "first_id"], "left")
+    own = F.when(F.col("n").isNull() | (F.col("n") < F.col("runs")), F.array("first_id")).otherwise(F.array().cast(f"array<{id_type(docs)}>"))
+    later = runs.select("doc_id", *SPAN, F.array("kept_doc_id").alias("kept")).unionByName(copies.select("doc_id", *SPAN, F.concat(own, F.coalesce("earlier", F.array().cast(f"array<{id_type(docs)}>"))).alias("kept")))
+
+    # ``last`` is the last word; passages that touch or overlap are one.
+    in_order = Window.partitionBy("doc_id").orderBy("at", "last")
+    apart = F.coalesce(F.col("at") > F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + 1, F.lit(True))
+    passages = (
         later.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(in_order)).groupBy("doc_id", "passage")
         .agg(
-            (F.max("at") - F.min("at") + min_words).alias("words"),
+            (F.max("last") - F.min("at") + 1).alias("words"),
             F.min(F.struct("at", "start", "skip", "skip_bytes")).alias("a"),
-            F.max(F.struct("at", "end", "cut", "cut_bytes")).alias("b"),
-            F.sort_array(F.collect_set("kept.doc_id")).alias("kept_doc_ids"),
+            F.max(F.struct("last", "end", "cut", "cut_bytes")).alias("b"),
+            F.sort_array(F.array_compact(F.array_distinct(F.flatten(F.collect_set("kept"))))).alias("kept_doc_ids"),
         )
     )
     skips = F.col("words") - F.col("a.skip") >= min_words
     cuts = F.col("words") - F.when(skips, F.col("a.skip")).otherwise(0) - F.col("b.cut") >= min_words
     chance = lambda fits, name: F.when(fits, F.col(name)).otherwise(0)
-    return spans.select(
+    return passages.select(
         "doc_id",
         (F.col("a.start") + chance(skips, "a.skip_bytes")).alias("start"),
         (F.col("b.end") - chance(cuts, "b.cut_bytes")).alias("end"),

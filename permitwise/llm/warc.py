@@ -24,7 +24,7 @@ from uuid import UUID
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitwise.llm.files import read_file, write_file
@@ -84,26 +84,27 @@ def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             yield head, block
 
 
-def with_originals(pages: DataFrame) -> DataFrame:
-    """Add ``original``, the largest page_id of the same payload, and read null html as empty.
+def revisits(pages: DataFrame) -> DataFrame:
+    """page_id, digest and ``original``, the largest page_id of the same payload, of pages that aren't it.
 
     The two sides meet under another form of the digest than the one grouped
     by, so both are exchanged and a payload with very many pages can be split.
     """
-    payload = F.coalesce("html", F.lit(""))
-    digest = F.sha1(payload.cast("binary"))
+    digest = payload_digest()
     largest = pages.groupBy(digest.alias("d")).agg(F.max("page_id").alias("original"), F.count("*").alias("n")).filter("n > 1")
     ids = pages.select("page_id", F.unhex(digest).alias("digest")).join(largest.select(F.unhex("d").alias("digest"), "original"), "digest")
-    ids = ids.filter("page_id is null or page_id <> original").groupBy("page_id", "digest").agg(F.max("original").alias("original"))
-    kept = pages.select("page_id", "url", payload.alias("html"), F.unhex(digest).alias("digest"))
-    return kept.join(ids.select(F.col("page_id").alias("_id"), F.col("digest").alias("_d"), "original"), F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_d")), "left").drop("_id", "_d", "digest")
+    return ids.filter("page_id is null or page_id <> original").groupBy("page_id", "digest").agg(F.max("original").alias("original"))
+
+
+def payload_digest() -> Column:
+    return F.sha1(F.coalesce("html", F.lit("")).cast("binary"))
 
 
 def write_archives(pages: DataFrame, out: str, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Write all pages below ``out``; the result is the manifest of file, records and bytes."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
+        part, number, held, size, known = TaskContext.get().partitionId(), 0, [], 0, (None, None, None)
 
         def close() -> pd.DataFrame:
             path = f"{out}/pages-{part:06d}-{number:05d}.warc.gz"
@@ -112,8 +113,11 @@ def write_archives(pages: DataFrame, out: str, date: str = "2025-01-01T00:00:00Z
 
         for batch in batches:
             whole = lambda c: [None if pd.isna(x) else int(x) for x in batch[c]]
-            for page_id, url, html, original in zip(whole("page_id"), batch["url"], batch["html"], whole("original")):
-                held.append(record(page_id, url or f"urn:page:{page_id}", html.encode("utf-8"), original, date))
+            for page_id, digest, url, html, original in zip(whole("page_id"), batch["digest"], batch["url"], batch["html"], whole("original")):
+                if html is None:
+                    known = page_id, digest, original
+                    continue
+                held.append(record(page_id, url or f"urn:page:{page_id}", html.encode("utf-8"), known[2] if known[:2] == (page_id, digest) else None, date))
                 size += len(held[-1])
                 if size >= FILE_BYTES:
                     yield close()
@@ -121,9 +125,12 @@ def write_archives(pages: DataFrame, out: str, date: str = "2025-01-01T00:00:00Z
         if held:
             yield close()
 
-    rows = with_originals(pages).select(F.col("page_id").cast("string").alias("page_id"), "url", "html", F.col("original").cast("string").alias("original"), F.col("page_id").alias("_order"))
-    ordered = rows.repartitionByRange("_order").sortWithinPartitions("_order", "url", "html")
-    return stage(ordered.mapInPandas(pack, "file string, records long, bytes long"), "warc-manifest")
+    # The marks of revisits travel with the pages and are sorted right before them, so html is exchanged once.
+    marks = revisits(pages).select("page_id", "digest", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "original")
+    rows = pages.select("page_id", F.unhex(payload_digest()).alias("digest"), "url", F.coalesce("html", F.lit("")).alias("html"), F.lit(None).cast(pages.schema["page_id"].dataType).alias("original"))
+    ordered = marks.unionByName(rows).repartitionByRange("page_id", "digest").sortWithinPartitions("page_id", "digest", F.col("html").isNotNull(), "url")
+    text_ids = ordered.withColumns({c: F.col(c).cast("string") for c in ("page_id", "original")})
+    return stage(text_ids.mapInPandas(pack, "file string, records long, bytes long"), "warc-manifest")
 
 
 def read_archives(manifest: DataFrame) -> DataFrame:
