@@ -29,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from permitwise.llm.bitmap import hash_bitmap, in_bitmap
+from permitwise.llm.bitmap import in_bitmap, large_hash_bitmap
 from permitwise.llm.stages import stage
 from permitwise.llm.words import ASCII_LOWER, Words, mix, powers, split_words, text_chunks
 from permitwise.sources.tables import read_table
@@ -198,8 +198,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     context = docs.sparkSession.sparkContext
     units = stage(all_paragraphs(docs, min_words), "paragraphs")
     first = units.groupBy("digest").agg(F.min(F.struct("doc_id", "at", "key")).alias("first")).select("first.key")
-    first_bits = context.broadcast(hash_bitmap(first, "key", PLACE_BITS))
-    wanted_bits = context.broadcast(hash_bitmap(repeated_seeds(docs, min_words, first_bits), "seed", PLACE_BITS))
+    first_bits = context.broadcast(large_hash_bitmap(first, "key", PLACE_BITS))
+    wanted_bits = context.broadcast(large_hash_bitmap(repeated_seeds(docs, min_words, first_bits), "seed", PLACE_BITS))
     runs = stage(later_copies(runs_of(docs, min_words, first_bits, wanted_bits)).withColumn("kept_doc_id", F.col("kept.doc_id")).drop("kept"), "repeated-runs")
     # A copied paragraph's words are kept where those of its first copy are: there, or still earlier.
     inner = runs.groupBy(F.col("paragraph").alias("digest"), F.col("doc_id").alias("first_id")).agg(F.collect_set("kept_doc_id").alias("earlier"), F.countDistinct("at").alias("n"))
