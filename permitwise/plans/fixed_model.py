@@ -7,12 +7,17 @@ and measure them on the held-out test years against the clean permits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+from math import ceil
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from permitwise.operators import evaluation as E
 from permitwise.operators import forecast as FC
+from permitwise.operators.quantiles import SKETCH_ACCURACY, values_at
 from permitwise.plans.permits import clean_permit_table
 from permitwise.schema import TEST_MIN_YEAR, TRAIN_MAX_YEAR
 from permitwise.session import checkpoint_root, stage_dir
@@ -54,6 +59,39 @@ def score_forecasts(spark: SparkSession, base: str) -> DataFrame:
     return FC.score_forecasts(model_scores(spark, base))
 
 
+def calibrate_intervals(spark: SparkSession, base: str, share: Fraction = Fraction(4, 5)) -> DataFrame:
+    """How wide an interval must be to hold ``share`` of the waits, and what share it holds in later years.
+
+    The half-width is the miss of the fitting year's permits that at least the
+    wanted share stays within, one permit added for the one to come. Slow permits
+    only; null where the fitting year has too few of them.
+    """
+    scores = model_scores(spark, base).select("permit_id", "log_wait")
+    slow = known_rows(spark, base).filter((F.col("is_fast_track") == 0) & (F.col("filed_year") > TRAIN_MAX_YEAR)).select("permit_id", "filed_year", "wait_days")
+    rows = slow.join(scores, "permit_id").withColumn("miss", F.abs(F.log1p("wait_days") - F.col("log_wait")))
+    fitting = rows.filter(F.col("filed_year") < TEST_MIN_YEAR).select(F.col("miss").alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
+    n = fitting.count()
+    k = ceil(share * (n + 1))
+    width = F.lit(values_at(fitting, [k - 1], n, SKETCH_ACCURACY)[k - 1] if k <= n else None).cast("double")
+    fitting.unpersist()
+
+    def days(u: Column) -> Column:
+        return F.avg(F.greatest(F.lit(0.0), F.expm1(F.col("log_wait") + u)) - F.greatest(F.lit(0.0), F.expm1(F.col("log_wait") - u)))
+
+    def coverage(u: Column) -> Column:
+        return F.avg((F.col("miss") <= u).cast("double"))
+
+    fixed = F.lit(FC.LOG_UNCERTAINTY)
+    return rows.filter(F.col("filed_year") >= TEST_MIN_YEAR).groupBy("filed_year").agg(
+        F.count(F.lit(1)).alias("n_permits"),
+        F.first(width).alias("half_width"),
+        coverage(width).alias("coverage"),
+        F.when(F.first(width).isNotNull(), days(width)).alias("mean_days"),
+        coverage(fixed).alias("default_coverage"),
+        days(fixed).alias("default_mean_days"),
+    )
+
+
 def risk_band_mix(spark: SparkSession, base: str) -> DataFrame:
     """Forecast risk bands against actual waits per filing year."""
     fc = score_forecasts(spark, base)

@@ -10,6 +10,7 @@ from permitwise.operators import evaluation as E
 from permitwise.operators import features as FE
 from permitwise.operators import forecast as FC
 from permitwise.operators import training as TR
+from permitwise.operators.attribution import condition_shares, explain
 from permitwise.operators.boosting import BoostedTrees
 from permitwise.operators.cleaning import type_permits
 from permitwise.plans import applications as A
@@ -249,6 +250,19 @@ def forecast_permits(spark: SparkSession, base: str, bundle_path: str | None = N
     return forecast_frame(encode_with(A.valid(spark, base), bundle.state), bundle)
 
 
+def explain_forecasts(spark: SparkSession, base: str, bundle_path: str | None = None) -> DataFrame:
+    """How much each field of each valid application raised or lowered its own forecast.
+
+    Effects are on the log-odds of same-day issue and on the log wait; with the
+    base, the mean over the stage's training rows, they add up to the prediction.
+    """
+    bundle = Bundle.load(spark, bundle_path or shared_bundle(spark, base))
+    rows, _ = split_features(spark, base, bundle.state)
+    train = rows.filter(F.col("split") == "train").select(*bundle.state.feature_order, "is_fast_track")
+    stages = {"fast": (bundle.clf, condition_shares(train, bundle.clf)), "wait": (bundle.reg, condition_shares(train.filter("is_fast_track = 0"), bundle.reg))}
+    return explain(TR.align_inputs(encode_with(A.valid(spark, base), bundle.state), bundle.state.feature_order), "permit_id", stages)
+
+
 def forecast_pending_permits(spark: SparkSession, base: str, bundle_path: str | None = None) -> DataFrame:
     """Predicted wait of every permit without an issue date, and whether it has waited longer already.
 

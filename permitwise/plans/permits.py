@@ -6,7 +6,7 @@ returns a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from permitwise.functions.text import extract_region as region_expr
@@ -123,3 +123,22 @@ def trainable_split_counts(spark: SparkSession, base: str) -> DataFrame:
 def approx_wait_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate p50, p90 and p99 wait per filing year."""
     return cleaning.approx_wait_quantiles(clean_permit_table(spark, base, keep=[]))
+
+
+def issue_curves(spark: SparkSession, base: str) -> DataFrame:
+    """Per class, what share of permits still waits after any number of days, counting those not issued yet.
+
+    A permit without an issue date by the latest filing date was watched up to
+    that date; it counts as waiting until then and not at all after.
+    """
+    latest = cleaning.type_permits(permit_exports(spark, base), ["createddate"]).agg(F.max("createddate")).first()[0]
+    end = F.lit(latest).cast("date")
+    issued = F.col("issuedate").isNotNull() & (F.col("issuedate") <= end)
+    rows = clean_permit_table(spark, base, keep_pending=True, keep=["commercialresidential"]).filter("createddate is not null")
+    days = F.when(issued, F.datediff("issuedate", "createddate")).otherwise(F.datediff(end, "createddate")).alias("wait_days")
+    # One row per class and day is left before any window.
+    counted = rows.groupBy("commercialresidential", days).agg(F.count(F.lit(1)).alias("n"), F.count_if(issued).alias("n_issued"))
+    group = Window.partitionBy("commercialresidential")
+    watched = counted.withColumn("n_watched", F.sum("n").over(group.orderBy(F.desc("wait_days")))).filter("n_issued > 0")
+    share = F.product(1 - F.col("n_issued") / F.col("n_watched")).over(group.orderBy("wait_days"))
+    return watched.select("commercialresidential", "wait_days", "n_watched", "n_issued", share.alias("share_waiting"))
