@@ -15,7 +15,7 @@ from permitwise.operators.boosting import BoostedTrees
 from permitwise.operators.cleaning import type_permits
 from permitwise.plans import applications as A
 from permitwise.plans.features import FEATURE_INPUTS, EncoderState, fit_encoders
-from permitwise.plans.fixed_model import model_card_frame
+from permitwise.plans.fixed_model import model_card_frame, read_model_card
 from permitwise.plans.permits import clean_permit_table, permit_exports
 from permitwise.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, UNKNOWN, WORK_FLAGS
 from permitwise.session import checkpoint_root, stage_dir
@@ -169,13 +169,13 @@ def train_delay_model(spark: SparkSession, base: str, out: str | None = None) ->
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "validation").alias("n_val"),
     )
-    metrics = sizes.crossJoin(test_metrics(scored)).select(
-        "n_train", "n_val", "n_test", "n_test_review", "roc_auc", "average_precision", "mae_days", "median_ae_days", "bias_days"
-    )
-    write_strict_json(metrics.coalesce(1), f"{path}/metrics")
     train_review = rows.filter((F.col("split") == "train") & (F.col("is_fast_track") == 0))
     ablated = ablated_auc(scored, bundle, ABLATED_INPUT).first().ablated_roc_auc
     write_strict_json(model_card_frame(scored, train_review, bundle.importances, ablated).coalesce(1), f"{path}/model_card")
+    found = {"mae": "mae_days", "median_ae": "median_ae_days", "bias": "bias_days"}
+    card = read_model_card(spark, f"{path}/model_card").select("n_test", "n_test_review", "roc_auc", "average_precision", *[F.col(c).alias(name) for c, name in found.items()])
+    metrics = sizes.crossJoin(card)
+    write_strict_json(metrics.coalesce(1), f"{path}/metrics")
     return spark.read.schema(metrics.schema).json(f"{path}/metrics")
 
 
