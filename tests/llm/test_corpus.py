@@ -275,3 +275,24 @@ def test_empty_tables(spark, docs, tmp_path):
 def test_filter_stages_keep_document_columns(spark, docs):
     for _, step in corpus_pipeline.STAGES[:1] + corpus_pipeline.STAGES[3:4]:
         assert step(spark, docs, "").columns == docs.columns
+
+
+def test_revisits_refer_to_the_largest_page_of_their_payload(spark, tmp_path):
+    # Made-up pages: repeated payloads, null html, clashing column names.
+    pages = [(i, f"u{i}", ("same", f"own {i}", None, "")[i % 4], "x", 0) for i in range(40)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, digest string, original int")
+    found = {tuple(r) for r in warc.read_archives(warc.write_archives(table, str(tmp_path))).select("page_id", "payload_bytes", "record_type", "refers_to").collect()}
+    largest = {}
+    for page_id, _, html, *_ in pages:
+        largest[html or ""] = max(page_id, largest.get(html or "", 0))
+    assert found == {(i, len(h or ""), *(("response", None) if largest[h or ""] == i else ("revisit", largest[h or ""]))) for i, _, h, *_ in pages}
+    assert warc.read_archives(warc.write_archives(table.limit(0), str(tmp_path / "none"))).isEmpty()
+
+
+def test_passages_in_copied_paragraphs_name_the_document_that_keeps_them(spark):
+    # Made-up texts: 3 copies 2 as a whole, and 2 holds a passage that 1 has already.
+    words = [f"q{j}" for j in range(500)]
+    shared, own = prose(1, 60, words), prose(2, 400, words)
+    texts = {1: f"start {shared} end", 2: f"{own} {shared}", 3: f"{own} {shared}"}
+    found = {r["doc_id"]: r for r in passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert {i: (r["words"], r["kept_doc_ids"]) for i, r in found.items()} == {2: (60, [1]), 3: (460, [1, 2])}
