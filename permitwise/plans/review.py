@@ -154,6 +154,8 @@ def review_fallback(spark: SparkSession, base: str) -> DataFrame:
 
 def spent_permits(spark: SparkSession, base: str, quota: int) -> DataFrame:
     """Applications with plans that came after the day's ``quota`` of reviews was spent: permit_id."""
+    if quota <= 0:
+        return plan_files(spark, base).select("permit_id").distinct()
     requests = read_table(spark, base, "api_requests")
     last = AD.daily_quota(requests, quota).filter(F.col("day_rank") == quota).select("event_id", "day")
     ends = AD.distinct_events(requests).join(last, "event_id").select("day", F.col("ts").alias("spent_ts"))

@@ -132,3 +132,8 @@ def test_verdicts_and_counts_follow_the_findings(spark, base):
         totals[r.overall_status] += r.n_permits
         totals.update({(r.overall_status, "PASS"): r.n_pass, (r.overall_status, "FLAG"): r.n_flag, (r.overall_status, "FAIL"): r.n_fail})
     assert +totals == counts
+
+
+def test_no_quota_leaves_every_upload_unreviewed(spark, base):
+    with_files = {r.permit_id for r in R.plan_files(spark, base).select("permit_id").distinct().collect()}
+    assert {r.permit_id for r in R.spent_permits(spark, base, 0).collect()} == with_files
