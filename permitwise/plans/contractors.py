@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitwise.operators import history as H
+from permitwise.operators.identity import least_of_group
 from permitwise.plans.permits import clean_permit_table
 from permitwise.schema import CONTRACTOR_COLS
 from permitwise.session import checkpoint_root, stage_dir
@@ -105,3 +106,22 @@ def contractor_directory(spark: SparkSession, base: str, out: str | None = None)
     scored = H.contractor_scores(rows, H.quantile_scale(H.history_asof(keyed))).drop("permit_id")
     table = scored.join(record.select("contractor_key", "name"), "contractor_key")
     return write_stage(table.select("contractor_key", "name", "volume", "avg_wait", "years_since", "contractor_score"), out or stage_dir(spark, "contractor_directory"))
+
+
+def resolve_contractors(spark: SparkSession, base: str) -> DataFrame:
+    """Which licences and ids belong to one contractor, with its permits and their mean wait.
+
+    Identifiers on one permit belong together, and so does all that such permits
+    connect. The text ID, which an empty licence leaves behind, is no licence.
+    """
+    licence = F.when(F.upper("licence") != "ID", F.col("licence"))
+    number = F.when(F.col("primary_name").isNotNull(), F.col("contractor_id"))
+    found = keyed_permits(spark, base).select(F.coalesce(licence, number).alias("a"), F.coalesce(number, licence).alias("b"), "wait_days").filter("a is not null")
+    # One row per pair of identifiers is left, however many permits the busiest contractor has.
+    pairs = write_stage(found.groupBy("a", "b").agg(F.count("*").alias("n"), F.count("wait_days").alias("waits"), F.sum("wait_days").alias("days")), stage_dir(spark, "contractor_pairs"))
+    groups = least_of_group(pairs.select("a", "b")).select(F.col("a").alias("identifier"), F.col("b").alias("least"))
+    every = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "identifier")
+    named = every.join(groups, "identifier", "left").select("identifier", F.coalesce("least", "identifier").alias("contractor"))
+    permits = pairs.join(named, F.col("a") == F.col("identifier")).groupBy("contractor").agg(F.sum("n").alias("n_permits"), F.try_divide(F.sum("days"), F.sum("waits")).alias("mean_wait"))
+    sizes = named.groupBy("contractor").agg(F.count("*").alias("n_identifiers"))
+    return named.join(sizes, "contractor").join(permits, "contractor").select("identifier", "contractor", "n_identifiers", "n_permits", "mean_wait")
