@@ -58,9 +58,9 @@ def allocation() -> tuple[np.ndarray, np.ndarray]:
 
     A band whose sets may differ in h shingles needs more than h units; a plain
     segment gives one and costs one key, a deletion segment gives two and costs
-    a key per shingle. A segment left empty matches everything; units beyond
-    h + 1 let a set do without such segments, and the chance that they don't
-    suffice is charged like a hundred keys.
+    a key per shingle. A segment left empty tells nothing; units beyond h + 1 let
+    a set do without such segments, and the chance that they don't suffice is
+    charged like a hundred keys.
     """
     plain, deletion = [], []
     for top in band_tops():
@@ -106,45 +106,64 @@ def document_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(scan, f"doc_id {kind}, n_shingles long, set_id long")
 
 
-def segment_keys(hashes: np.ndarray, first: np.ndarray, above: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, key) of every segment of every set, in its own band or the one above."""
+def segment_keys(hashes: np.ndarray, first: np.ndarray, above: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, key) of the segments of every set, in its own band or the one above, and how many keys a partner shares.
+
+    A bare segment (empty, or down to one shingle where one may be deleted) gets
+    no key that it would have in common with unrelated sets. A set with so many
+    of them that a partner might share nothing else is cut again by another
+    hash, until one cut suits it, and has the keys of all these cuts. Linked
+    sets share a key in the first cut that suits either of them. The number of
+    shared keys is 0 where segments allow a deletion, as it isn't counted there.
+    """
     n = np.diff(first)
     tops, (plain, deletion) = band_tops(), allocation()
     band = np.searchsorted(tops, n) + above
     takes_part = (n >= 3) & ((above == 0) | (n * 4 // 3 > tops[band - above]))
-    count = np.where(takes_part, plain[band] + deletion[band], 0)
-    start = np.concatenate(([0], np.cumsum(count)))
-    text = np.repeat(np.arange(len(n)), n)
-    used = takes_part[text]
-    text, own = text[used], hashes[used]
-    segment = ((own >> U64(32)) * count[text].astype(U64) >> U64(32)).astype(np.int64)
-    mixed = mix(own ^ U64(0xA24BAED4963EE407))
-    sums = np.zeros(start[-1], U64)
-    np.add.at(sums, start[text] + segment, mixed)
-    of = np.repeat(np.arange(len(n)), count)
-    label = mix((np.arange(start[-1]) - start[of] + (band[of] << 40)).astype(U64))
-    with_deletion = deletion[band[text]] > 0
-    at = (start[text] + segment)[with_deletion]
-    keys = np.concatenate((mix(sums + label), mix(sums[at] - mixed[with_deletion] + label[at])))
-    return np.concatenate((of, text[with_deletion])), keys
+    deletes, differ = deletion[band] > 0, (n + np.minimum(tops[band], n * 4 // 3)) // 7
+    agree = np.where(deletes, deletion[band] - differ // 2, plain[band] - differ)
+    need = np.zeros(len(n), np.int64)
+    texts, keys, cut, again = [], [], 0, takes_part
+    while again.any():
+        count = np.where(again, plain[band] + deletion[band], 0)
+        start = np.concatenate(([0], np.cumsum(count)))
+        text = np.repeat(np.arange(len(n)), n)
+        used = again[text]
+        text, own = text[used], hashes[used]
+        drawn = mix(own + U64(cut)) if cut else own
+        at = start[text] + ((drawn >> U64(32)) * count[text].astype(U64) >> U64(32)).astype(np.int64)
+        mixed = mix(own ^ U64(0xA24BAED4963EE407))
+        sums, held = np.zeros(start[-1], U64), np.bincount(at, minlength=start[-1])
+        np.add.at(sums, at, mixed)
+        of = np.repeat(np.arange(len(n)), count)
+        label = mix((np.arange(start[-1]) - start[of] + (band[of] << 40) + (cut << 50)).astype(U64))
+        filled, less = held > 0, deletes[text] & (held[at] > 1)
+        texts += [of[filled], text[less]]
+        keys += [mix(sums + label)[filled], mix(sums[at] - mixed + label[at])[less]]
+        bare = np.bincount(of[held <= deletes[of]], minlength=len(n))
+        if not cut:
+            need = np.where(deletes, 0, np.maximum(agree - bare, 1))
+        again, cut = again & (bare >= agree), cut + 1
+    none = np.zeros(0, np.int64)
+    return np.concatenate((none, *texts)), np.concatenate((none.view(U64), *keys)), need
 
 
 def key_blobs(docs: DataFrame, buckets: int) -> DataFrame:
-    """Segment keys of all sets as packed arrays per bucket: set ids with size and role, run lengths, low key bits."""
+    """Segment keys of all sets as packed arrays per bucket: set ids with shared keys and role, run lengths, low key bits."""
 
     def pack(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        ids, sizes, keys = (np.concatenate([p[i] for p in parts]) for i in range(3))
+        ids, needs, keys = (np.concatenate([p[i] for p in parts]) for i in range(3))
         bucket = (keys >> U64(32)) * U64(buckets) >> U64(32)
         order = np.argsort(bucket.astype(np.uint32), kind="stable")
-        ids, sizes, keys, bucket = ids[order], sizes[order], keys[order].astype(np.uint32), bucket[order].astype(np.int64)
-        run = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]) | (bucket[1:] != bucket[:-1]) | (sizes[1:] != sizes[:-1]))))
+        ids, needs, keys, bucket = ids[order], needs[order], keys[order].astype(np.uint32), bucket[order].astype(np.int64)
+        run = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]) | (bucket[1:] != bucket[:-1]) | (needs[1:] != needs[:-1]))))
         length = np.diff(np.append(run, len(ids))).astype(np.uint32)
         rows = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
         key_cuts, run_cuts = np.append(rows, len(ids)), np.append(np.searchsorted(run, rows), len(run))
         cut = lambda values, cuts: pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
         return pa.RecordBatch.from_arrays(
-            [pa.array(bucket[rows]), cut(ids[run], run_cuts), cut(sizes[run], run_cuts), cut(length, run_cuts), cut(keys, key_cuts)],
-            ["bucket", "ids", "sizes", "runs", "keys"],
+            [pa.array(bucket[rows]), cut(ids[run], run_cuts), cut(needs[run], run_cuts), cut(length, run_cuts), cut(keys, key_cuts)],
+            ["bucket", "ids", "needs", "runs", "keys"],
         )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,10 +171,10 @@ def key_blobs(docs: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for _, hashes, first, ids in shingle_sets(batch.column(0)):
                 for above in (0, 1):
-                    text, keys = segment_keys(hashes, first, above)
+                    text, keys, need = segment_keys(hashes, first, above)
                     order = np.argsort(text, kind="stable")
                     text = text[order]
-                    parts.append((ids[text], (np.diff(first)[text] * 2 + above).astype(np.uint32), keys[order]))
+                    parts.append((ids[text], (need[text] * 2 + above).astype(np.uint32), keys[order]))
                     held += len(keys)
                 if held >= SHINGLES_PER_BLOB:
                     yield pack(parts)
@@ -163,7 +182,7 @@ def key_blobs(docs: DataFrame, buckets: int) -> DataFrame:
         if held:
             yield pack(parts)
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(scan, "bucket long, ids binary, sizes binary, runs binary, keys binary")
+    return docs.select(F.col("text").cast("string")).mapInArrow(scan, "bucket long, ids binary, needs binary, runs binary, keys binary")
 
 
 def starts_of(*columns: np.ndarray) -> np.ndarray:
@@ -181,30 +200,30 @@ def joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
 
 def shared_segments(blobs: DataFrame, buckets: int) -> DataFrame:
     """Segments that at least two different sets have, packed by set: key, number of sets and smallest set id."""
-    schema = "part long, ids binary, sizes binary, keys binary, sets binary, leaders binary"
+    schema = "part long, ids binary, needs binary, keys binary, sets binary, leaders binary"
 
     def match(table: pa.Table) -> pa.Table:
         runs = joined(table, "runs", np.uint32)
-        ids, sizes = np.repeat(joined(table, "ids", np.uint64), runs), np.repeat(joined(table, "sizes", np.uint32), runs)
+        ids, needs = np.repeat(joined(table, "ids", np.uint64), runs), np.repeat(joined(table, "needs", np.uint32), runs)
         keys = joined(table, "keys", np.uint32)
-        order = np.lexsort((sizes, ids, keys))
-        ids, sizes, keys = ids[order], sizes[order], keys[order]
-        own = starts_of(keys, ids, sizes)
-        ids, sizes, keys = ids[own], sizes[own], keys[own]
+        order = np.lexsort((needs, ids, keys))
+        ids, needs, keys = ids[order], needs[order], keys[order]
+        own = starts_of(keys, ids, needs)
+        ids, needs, keys = ids[own], needs[own], keys[own]
         at = starts_of(keys)
         length = np.diff(np.append(at, len(keys)))
-        in_band = np.add.reduceat(1 - (sizes & 1), at) if len(at) else length
+        in_band = np.add.reduceat(1 - (needs & 1), at) if len(at) else length
         different = np.maximum.reduceat(ids, at) != np.minimum.reduceat(ids, at) if len(at) else length > 0
         use = np.repeat(different & (in_band > 0), length)
         sets, leaders = np.repeat(length, length)[use].astype(np.uint32), np.repeat(ids[at], length)[use]
         full = keys[use].astype(U64) | U64(table["bucket"][0].as_py() << 32)
-        ids, sizes = ids[use], sizes[use]
+        ids, needs = ids[use], needs[use]
         part = (ids % U64(buckets)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         cuts = np.append(starts_of(part[order]), len(order))
-        columns = [x[order] for x in (ids, sizes, full, sets, leaders)]
+        columns = [x[order] for x in (ids, needs, full, sets, leaders)]
         rows = [[x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for x in columns]
-        return pa.table([pa.array(part[order][cuts[:-1]], pa.int64()), *(pa.array(r, pa.binary()) for r in rows)], ["part", "ids", "sizes", "keys", "sets", "leaders"])
+        return pa.table([pa.array(part[order][cuts[:-1]], pa.int64()), *(pa.array(r, pa.binary()) for r in rows)], ["part", "ids", "needs", "keys", "sets", "leaders"])
 
     return blobs.groupBy("bucket").applyInArrow(match, schema)
 
@@ -212,37 +231,30 @@ def shared_segments(blobs: DataFrame, buckets: int) -> DataFrame:
 def lookups(shared: DataFrame) -> DataFrame:
     """Sets that may have a partner, with the segments to look up.
 
-    One row per set and role: set_id, size, keys (rarest first), probes (how many
-    of them to look up), need (how many of those a partner shares at least) and
-    leader (the set that is smallest in most of the segments).
+    One row per set and role: set_id, keys (rarest first), probes (how many of
+    them to look up) and leader (the set that is smallest in most of the segments).
     """
-    schema = "set_id long, size long, keys array<long>, probes int, need int, leader long"
+    schema = "set_id long, keys array<long>, probes int, leader long"
 
     def choose(table: pa.Table) -> pa.Table:
-        ids, sizes, keys, sets, leaders = (joined(table, c, k) for c, k in (("ids", U64), ("sizes", np.uint32), ("keys", U64), ("sets", np.uint32), ("leaders", U64)))
-        order = np.lexsort((sets, sizes, ids))
-        ids, sizes, keys, leaders = ids[order], sizes[order].astype(np.int64), keys[order], leaders[order]
-        at = starts_of(ids, sizes)
+        ids, needs, keys, sets, leaders = (joined(table, c, k) for c, k in (("ids", U64), ("needs", np.uint32), ("keys", U64), ("sets", np.uint32), ("leaders", U64)))
+        order = np.lexsort((sets, needs, ids))
+        ids, needs, keys, leaders = ids[order], needs[order].astype(np.int64), keys[order], leaders[order]
+        at = starts_of(ids, needs)
         length = np.diff(np.append(at, len(ids)))
-        n, above = sizes[at] >> 1, sizes[at] & 1
-        tops, (plain, deletion) = band_tops(), allocation()
-        band = np.searchsorted(tops, n) + above
-        largest = np.minimum(tops[band], n * 4 // 3)
-        least = plain[band] - (n + largest) // 7
-        counted = deletion[band] == 0
-        good = ~counted | (length >= least)
-        skipped = np.where(counted, (least - 1) * 3 // 4, 0)
+        least = needs[at] >> 1
+        skipped = np.maximum(least - 1, 0) * 3 // 4
         rows = []
-        for i in np.flatnonzero(good):
+        for i in np.flatnonzero(length >= least):
             a, b = at[i], at[i] + length[i]
             others, times = np.unique(leaders[a:b][leaders[a:b] != ids[a]], return_counts=True)
             leader = others[times.argmax()] if len(others) else ids[a]
-            rows.append((ids[a], n[i], keys[a:b].view(np.int64), length[i] - skipped[i], least[i] - skipped[i] if counted[i] else 1, leader))
-        columns = list(zip(*rows)) or [[]] * 6
+            rows.append((ids[a], keys[a:b].view(np.int64), length[i] - skipped[i], leader))
+        columns = list(zip(*rows)) or [[]] * 4
         signed = lambda x: pa.array(np.array(x, U64).view(np.int64))
         return pa.table(
-            [signed(columns[0]), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.list_(pa.int64())), pa.array(columns[3], pa.int32()), pa.array(columns[4], pa.int32()), signed(columns[5])],
-            ["set_id", "size", "keys", "probes", "need", "leader"],
+            [signed(columns[0]), pa.array(columns[1], pa.list_(pa.int64())), pa.array(columns[2], pa.int32()), signed(columns[3])],
+            ["set_id", "keys", "probes", "leader"],
         )
 
     return shared.groupBy("part").applyInArrow(choose, schema)
@@ -287,7 +299,7 @@ def open_segments(found: DataFrame, links: DataFrame) -> DataFrame:
     """Looked-up segments whose sets are not all in one group of linked sets yet: one row per segment and set."""
     group = F.coalesce("component", "set_id").alias("group")
     rows = found.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", "size", "need", group, "probes", F.posexplode("keys").alias("at", "key")
+        "set_id", group, "probes", F.posexplode("keys").alias("at", "key")
     ).withColumn("probe", F.col("at") < F.col("probes"))
     mixed = rows.groupBy("key").agg(F.min("group").alias("_low"), F.max("group").alias("_high"), F.max("probe").alias("_any"))
     return stage(rows.drop("at", "probes").join(mixed.filter("_low < _high and _any").select("key"), "key", "left_semi"), "open-segments")
