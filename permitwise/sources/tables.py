@@ -17,6 +17,7 @@ from permitwise.schema import (
     NUMERIC_COLS,
     TEXT_COLS,
 )
+from permitwise.sources.csv_records import read_csv
 
 RAW_EXPORT_COLUMNS = TEXT_COLS + DATE_COLS + FLAG_COLS + CURRENCY_COLS + NUMERIC_COLS
 
@@ -34,19 +35,10 @@ def read_permit_csv(spark: SparkSession, path: str, id_col: str = "permit_id") -
     """Read a headed permit CSV export as text, quoted cells may span lines.
 
     Only the known export columns are kept (whichever exist); every value stays
-    a string so that typing is explicit. Multi-line records cannot be split
-    inside a file, so each file is one task: land large exports in Parquet once
-    and query that. A stable ``permit_id`` is added on landing when the file
-    has none.
+    a string so that typing is explicit. Many tasks read one large file. A
+    ``permit_id`` is added on landing when the file has none.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("inferSchema", False)
-        .csv(path)
-    )
+    df = read_csv(spark, path)
     keep = [c for c in df.columns if c in set(RAW_EXPORT_COLUMNS)]
     cols = [F.col(c).cast(T.StringType()).alias(c) for c in keep]
     if id_col in df.columns:
