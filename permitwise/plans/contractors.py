@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from permitwise.operators import history as H
 from permitwise.operators.identity import least_of_group
+from permitwise.operators.year_sketches import span_quantiles, year_sketches, year_spans
 from permitwise.plans.permits import clean_permit_table
 from permitwise.schema import CONTRACTOR_COLS
 from permitwise.session import checkpoint_root, stage_dir
@@ -45,6 +46,16 @@ def approx_contractor_quantile_scale(spark: SparkSession, base: str, accuracy: i
     return H.quantile_scale(contractor_history(spark, base), approx_accuracy=accuracy)
 
 
+def contractor_wait_spans(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """How contractors' average waits spread over every span of filing years.
+
+    One sketch per year is written to ``out``, or to a new folder below the
+    session's checkpoint folder; all spans are answered from these sketches.
+    """
+    sketches = write_stage(year_sketches(contractor_history(spark, base), "avg_wait"), out or stage_dir(spark, "contractor_wait_sketches"))
+    return span_quantiles(sketches, year_spans(sketches), {"p5": 0.05, "q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95})
+
+
 def score_table(spark: SparkSession, base: str) -> DataFrame:
     """Scores of every clean permit.
 
