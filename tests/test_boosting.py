@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from permitwise.operators.boosting import BoostedTrees, BoostParams, cut_points, fit_models
+from permitwise.operators.boosting import BoostedTrees, BoostParams, cut_points, fit_models, packs
 from permitwise.operators.evaluation import permuted_ranks, shuffle_column
 
 SMALL = BoostParams(trees=30, depth=3, step=0.3)
@@ -65,3 +65,13 @@ def test_a_shuffled_column_keeps_its_values(rows):
     before, after = rows.toPandas(), shuffle_column(rows, "a", 1).toPandas().sort_values("permit_id", ignore_index=True)
     assert sorted(before.a) == sorted(after.a) and before.b.equals(after.b)
     assert (before.a == after.a).mean() < 0.05
+
+
+def test_packed_ranges_keep_each_inputs_sums():
+    random, widths = np.random.default_rng(0), np.array([60, 8, 2, 2, 8, 2])
+    codes, weights, node = random.integers(0, widths, (500, 6)), random.integers(0, 9, 500).astype(float), random.integers(0, 4, 500)
+    parts = packs(codes, widths)
+    assert 1 < len(parts) < len(widths)
+    found = sum(p.sums(node * p.size + p.number, weights, 4) for p in parts)
+    plain = [np.bincount(node * w + codes[:, i], weights, 4 * w).reshape(4, w) for i, w in enumerate(widths)]
+    assert np.array_equal(found, np.concatenate(plain, axis=1))
