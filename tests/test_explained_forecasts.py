@@ -68,3 +68,9 @@ def test_issue_curves_count_permits_that_still_wait(spark, base):
             share *= 1 - k / n
             expected[group, day] = (n, k, pytest.approx(share, abs=1e-12))
     assert {(r.commercialresidential, r.wait_days): (r.n_watched, r.n_issued, r.share_waiting) for r in permits.issue_curves(spark, base).collect()} == expected
+
+
+def test_few_rows_still_reach_every_core(spark):
+    from permitwise.operators.attribution import over_all_cores
+
+    assert over_all_cores(spark.range(100).distinct()).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
