@@ -98,3 +98,9 @@ def test_metrics_on_empty_input(spark):
     assert d.n == 0 and d.mae is None and d.median_ae is None
     b = E.constant_baselines(empty, empty).first()
     assert b.mean_days is None and b.model_better is None
+
+
+def test_fitted_encoders_do_not_read_the_export_again(spark, base):
+    state = FJ.fit_encoders(FJ.clean_permit_table(spark, base, keep=FJ.FEATURE_INPUTS))
+    for table in (state.vocabulary, state.medians):
+        assert table.inputFiles() and not any("permit_exports" in f for f in table.inputFiles())
