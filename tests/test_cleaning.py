@@ -93,3 +93,8 @@ def test_cleaning_is_map_only(spark, base):
     plan = P.clean_permit_table(spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_dates_are_typed_without_building_arrays(spark, base):
+    plan = P.parse_date_columns(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan and "split" not in plan.lower()
