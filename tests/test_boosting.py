@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 import numpy as np
 import pytest
 
+from permitwise.operators import boosting
 from permitwise.operators.boosting import BoostedTrees, BoostParams, cut_points, fit_models, packs
 from permitwise.operators.evaluation import permuted_ranks, shuffle_column
 
@@ -40,6 +44,18 @@ def test_trees_do_not_depend_on_partitions_or_order(rows):
             assert np.array_equal(getattr(one[name], part), getattr(many[name], part))
 
 
+def test_each_model_is_fitted_once(rows, tmp_path, monkeypatch):
+    folder, grow = str(tmp_path), boosting.boost
+
+    def counted(*args):
+        tempfile.mkstemp(dir=folder)
+        yield from grow(*args)
+
+    monkeypatch.setattr(boosting, "boost", counted)
+    fit(rows)
+    assert len(os.listdir(folder)) == 2
+
+
 def test_saved_model_scores_alike(spark, rows, tmp_path):
     model = fit(rows)["value"]
     model.save(spark, str(tmp_path / "trees"))
