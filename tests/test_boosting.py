@@ -91,3 +91,12 @@ def test_packed_ranges_keep_each_inputs_sums():
     found = sum(p.sums(node * p.size + p.number, weights, 4) for p in parts)
     plain = [np.bincount(node * w + codes[:, i], weights, 4 * w).reshape(4, w) for i, w in enumerate(widths)]
     assert np.array_equal(found, np.concatenate(plain, axis=1))
+
+
+def test_looked_up_predictions_equal_those_of_walking_the_trees():
+    random = np.random.default_rng(5)
+    feature = random.integers(0, 4, (30, 63))
+    threshold = np.where(random.random((30, 63)) < 0.1, np.inf, random.integers(0, 9, (30, 63)).astype(float))
+    model = BoostedTrees(["a", "b", "c", "d"], 0.5, feature, threshold, np.ones((30, 63)), random.normal(size=(30, 64)))
+    x = np.vstack([random.integers(-1, 10, (500, 4)).astype(float), [[np.nan, np.inf, -np.inf, 0.0]]])
+    assert np.array_equal(model.look_up(x), model.walk(x))
