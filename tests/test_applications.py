@@ -173,3 +173,8 @@ def test_rule_rates_cover_catalogue(spark, base):
 def test_rule_join_has_no_nested_loop(spark, base):
     plan = A.applicable_rules(spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_scope_tags_are_worked_out_once(spark, base):
+    plan = A.applicable_rules(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_distinct(") == 1
