@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from permitwise.functions import json_values as J
 from permitwise.operators import review as RV
 from permitwise.plans import review as R
+from permitwise.plans.triage import merged_records
 from permitwise.sources.tables import read_table
 
 MANIFEST = "permit_id long, position int, path string, length long, pages int, present boolean, readable boolean"
@@ -105,3 +108,28 @@ def test_extraction_and_sanitize(spark, base):
             assert r[c] is None or (c, r[c]) in vocab
     full = R.apply_defaults(spark, base).collect()
     assert all(r.commercialresidential is not None and r.solar is not None for r in full)
+
+
+def test_few_texts_are_unpacked_at_once():
+    most = [0]
+
+    class Slices:
+        """Stands for a column of texts and notes how many are unpacked at a time."""
+
+        def __len__(self):
+            return 1000
+
+        def slice(self, at, n):
+            most[0] = max(most[0], n)
+            return pa.array([f'{{"a": {i}}}' if i % 2 else None for i in range(at, min(1000, at + n))])
+
+    found = J.read_in_slices(Slices(), J.read_object, J.OBJECT_RESULT).to_pylist()
+    assert most[0] <= 256 and len(found) == 1000
+    assert found[0] == {"reason": "empty", "n_keys": None, "fields": None}
+    assert found[999] == {"reason": None, "n_keys": 1, "fields": '{"a": ["number", "999"]}'}
+    assert len(J.read_in_slices(pa.array([], pa.string()), J.read_items, J.ITEMS_RESULT)) == 0
+
+
+def test_merged_records_are_never_broadcast(spark, base):
+    joins = merged_records(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in joins and "BroadcastHashJoin" not in joins
