@@ -133,3 +133,8 @@ def test_few_texts_are_unpacked_at_once():
 def test_merged_records_are_never_broadcast(spark, base):
     joins = merged_records(spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in joins and "BroadcastHashJoin" not in joins
+
+
+def test_filters_on_parsed_replies_do_not_parse_again(spark, base):
+    plan = R.parsed_replies(spark, base).filter("tier is not null")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
