@@ -138,3 +138,20 @@ def test_merged_records_are_never_broadcast(spark, base):
 def test_filters_on_parsed_replies_do_not_parse_again(spark, base):
     plan = R.parsed_replies(spark, base).filter("tier is not null")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_review_facts_are_joined_once(spark):
+    ids = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 5, 6)], "permit_id long")
+    files = spark.createDataFrame([(i,) for i in (2, 2, 3, 4, 5)], "permit_id long")
+    pages = spark.createDataFrame([(2, 0), (2, 0), (3, 1), (4, 2), (5, 3)], "permit_id long, granted_pages int")
+    # Made-up replies: 3 has none, 4 can't be read, 5 comes twice.
+    replies = spark.createDataFrame(
+        [(3, "check", "timeout", None), (4, "check", None, "?"), (5, "check", None, "[]"), (5, "check", None, "[]"), (3, "extract", None, "{}")],
+        "permit_id long, task string, error string, reply string",
+    )
+    parsed = spark.createDataFrame([(4, None), (5, 1)], "permit_id long, tier int")
+    modes = RV.review_fallback(ids, files, pages, RV.answered_checks(replies), parsed)
+    assert {r.permit_id: r.fallback_reason for r in modes.collect()} == {
+        1: "no_files", 2: "no_pages", 3: "call_failed", 4: "unparseable", 5: None, 6: "no_files"
+    }
+    assert modes._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
