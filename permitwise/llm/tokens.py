@@ -50,11 +50,12 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes, now = [], ids.astype(np.uint32)
-        for level in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
-            bit = (now >> np.uint32(level) & np.uint32(1)).astype(bool)
+        largest = int(ids.max(initial=0))
+        planes, now = [], ids.astype(np.min_scalar_type(largest))
+        for level in reversed(range(max(1, largest.bit_length()))):
+            bit = now & now.dtype.type(1 << level) != 0
             planes.append(np.packbits(bit))
-            now = np.concatenate((now[~bit], now[bit]))
+            now = np.concatenate((np.compress(~bit, now), np.compress(bit, now)))
         return cls(planes, len(ids))
 
     def ones(self, level: int, end: int) -> int:
@@ -115,13 +116,15 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in order."""
-        now = np.zeros(self.size, np.uint32)
+        kind = np.min_scalar_type((1 << len(self.planes)) - 1).type
+        now = np.zeros(self.size, kind)
         for level, plane in reversed(list(enumerate(self.planes))):
-            bit = np.unpackbits(plane, count=self.size).astype(bool)
+            bit = np.unpackbits(plane, count=self.size).view(bool)
             up = np.empty_like(now)
-            up[~bit], up[bit] = now[: self.zeros[level]], now[self.zeros[level] :]
-            now = up | bit.astype(np.uint32) << np.uint32(len(self.planes) - 1 - level)
-        return now
+            up[np.flatnonzero(~bit)] = now[: self.zeros[level]]
+            up[np.flatnonzero(bit)] = now[self.zeros[level] :] | kind(1 << len(self.planes) - 1 - level)
+            now = up
+        return now.astype(np.uint32)
 
     def to_bytes(self) -> bytes:
         packed = [zstandard.compress(p.tobytes(), 1) for p in self.planes]
